@@ -19,13 +19,15 @@ def read_table(spark: SparkSession, path: str, required=()) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, partition_by=(), what: str = "table") -> int:
+def write_table(df: DataFrame, path: str, partition_by=(), what: str = "table", options=None) -> int:
     """Overwrite a Parquet table and return the number of rows written.
 
     The count is taken with ``observe`` during the write, so the data is read once.
     """
     obs = Observation(f"write_{what}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    for key, value in (options or {}).items():
+        writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
