@@ -76,8 +76,11 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
 def combine_payload_batches(decoded: DataFrame) -> DataFrame:
     """Raw archive records from decoded lines: the cells plus ``anno`` and ``stazione``
     and, for a one-month fetch, ``mese``; stamped keys replace cells of the same name."""
-    stamped = [RAW_YEAR_KEY, RAW_STATION_KEY, RAW_MONTH_KEY]
-    cells = F.map_filter("fields", lambda k, v: ~k.isin(*stamped))
+    month_stamped = F.col("month").isNotNull()
+    cells = F.map_filter(
+        "fields",
+        lambda k, v: ~k.isin(RAW_YEAR_KEY, RAW_STATION_KEY) & ~((k == RAW_MONTH_KEY) & month_stamped),
+    )
     stamp = F.map_from_entries(F.filter(
         F.array(
             F.struct(F.lit(RAW_YEAR_KEY).alias("k"), F.col("year").cast("string").alias("v")),
