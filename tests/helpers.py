@@ -18,3 +18,16 @@ def daily_frame(spark, rows):
 
 def day(n, month=1, year=2020):
     return dt.date(year, month, n)
+
+
+def assert_rows_close(got, expected, tol=1e-9):
+    """Row-by-row equality of two DataFrames (sorted), doubles within ``tol``."""
+    g = sorted(tuple(r) for r in got.collect())
+    e = sorted(tuple(r) for r in expected.collect())
+    assert len(g) == len(e)
+    for a, b in zip(g, e):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert abs(x - y) <= tol * max(1.0, abs(y)), (a, b)
+            else:
+                assert x == y, (a, b)
