@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import anomalies as A
 from skyledger.operators import monthly as M
 from skyledger.operators import quality as Q
+from skyledger.operators import regimes as R
 from skyledger.operators import trends as T
 from skyledger.plans.jobs import anomaly_job, check_daily_invariants, monthly_job
 from skyledger.schema import DAILY_COLUMNS, KEYS
@@ -169,6 +170,17 @@ def trends(spark, tables_dir, feature: str = "temperature_mean_mean"):
     return T.long_term_trend(_gated(spark, tables_dir).where("is_evaluable"), feature)
 
 
+def regimes(spark, tables_dir):
+    """Evaluable months grouped into recurring weather regimes (k-means on standardised
+    monthly features)."""
+    return R.month_regimes(_gated(spark, tables_dir).where("is_evaluable"))
+
+
+def drift(spark, tables_dir):
+    """The strongest lasting shift of each station's monthly features over the years."""
+    return R.climate_drift(_gated(spark, tables_dir).where("is_evaluable"))
+
+
 # Quality reports and approximate summaries of the daily table.
 
 def missingness_by_year(spark, tables_dir):
