@@ -61,9 +61,6 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, prob
         F.max(F.when(F.col("_rank") != F.col("_lo"), F.col("_v"))).alias("_hi_v"),
     )
     value = F.col("_lo_v") + (F.col("_pos") - F.col("_lo")) * (F.coalesce("_hi_v", "_lo_v") - F.col("_lo_v"))
-    return (
-        picked.groupBy(*g, "n")
-        .pivot("_q", list(range(len(probs))))
-        .agg(F.first(value))
-        .select(*g, "n", *[F.col(str(i)).alias(f"p{i}") for i in range(len(probs))])
+    return picked.groupBy(*g, "n").agg(
+        *[F.max(F.when(F.col("_q") == i, value)).alias(f"p{i}") for i in range(len(probs))]
     )
