@@ -20,3 +20,14 @@ def test_exact_percentiles_match_numpy_on_skewed_groups(spark):
         assert out[g].n == len(vals)
         for i, q in enumerate(probs):
             assert out[g][f"p{i}"] == pytest.approx(float(np.quantile(vals, q)), abs=1e-12)
+
+
+def test_global_row_number_is_a_dense_order(spark):
+    from skyledger.functions.ranking import global_row_number
+
+    rows = [(f"f{i % 37:02d}", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "f string, pos int").repartition(9)
+    out = global_row_number(df, ["f", "pos"], "rn").collect()
+    ranks = {(r.f, r.pos): r.rn for r in out}
+    expected = {key: i + 1 for i, key in enumerate(sorted(ranks))}
+    assert ranks == expected
