@@ -13,13 +13,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+_fallback_factory = None
+
+
+def set_checkpoint_fallback(factory) -> None:
+    """Register a function returning a folder to use when the session names no
+    checkpoint folder (local runs and tests). Clusters should set
+    ``spark.checkpoint.dir`` instead."""
+    global _fallback_factory
+    _fallback_factory = factory
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs, from the session settings."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for checkpoints and job outputs, from the session settings.
+
+    Also makes sure ``DataFrame.checkpoint()`` writes there."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and _fallback_factory is not None:
+        root = ensure_checkpoint_dir(spark, _fallback_factory())
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
