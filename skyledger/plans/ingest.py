@@ -14,7 +14,7 @@ from skyledger.operators.anomalies import AnomalyConfig
 from skyledger.operators.monthly import nest_monthly
 from skyledger.plans.jobs import anomaly_job, daily_job, monthly_job
 from skyledger.session import run_folder, table_path
-from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records, flatten_archive
+from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records, flatten_archive, read_archive_files
 from skyledger.sources.tables import read_table
 
 
@@ -76,6 +76,11 @@ def daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_job(spark, archive(spark, tables_dir), run_folder(spark, "daily"))
 
 
+def daily_table_from_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build, write, check and read back the daily table from station JSON files."""
+    return daily_job(spark, read_archive_files(spark, raw_dir), run_folder(spark, "daily"))
+
+
 def daily_table_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily table plus a quarantine table of rejected records with their reasons."""
     return daily_job(

@@ -163,14 +163,15 @@ def new_archive_entries(payloads: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def merge_payloads_into_archive(
-    spark: SparkSession, payloads: DataFrame, archive: DataFrame, archive_dir: str
+    spark: SparkSession, payloads: DataFrame, archive: DataFrame, archive_dir: str, fmt: str = "parquet"
 ) -> DataFrame:
     """Append new year entries to the archive folder, never replacing a stored year.
 
     The folder is partitioned by station slug and year key, and each run overwrites only
     the partitions it adds (dynamic partition overwrite): a rerun after an interruption
     rewrites the same entries instead of adding them twice, and a rerun over the merged
-    archive finds nothing new. Returns the entries written in this run.
+    archive finds nothing new. ``fmt="json"`` keeps the entries as JSON lines, one
+    folder per station and year. Returns the entries written in this run.
     """
     entries = new_archive_entries(payloads, archive)
     written = write_table(
@@ -179,6 +180,7 @@ def merge_payloads_into_archive(
         partition_by=("slug", "entry_key"),
         what="new archive entries",
         options={"partitionOverwriteMode": "dynamic"},
+        fmt=fmt,
     )
     log.info("merged %d new year entries", written)
     return entries.select("station", "year", "source_file", "n_records")

@@ -19,8 +19,10 @@ def read_table(spark: SparkSession, path: str, required=()) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, path: str, partition_by=(), what: str = "table", options=None) -> int:
-    """Overwrite a Parquet table and return the number of rows written.
+def write_table(
+    df: DataFrame, path: str, partition_by=(), what: str = "table", options=None, fmt: str = "parquet"
+) -> int:
+    """Overwrite a table (Parquet by default) and return the number of rows written.
 
     The count is taken with ``observe`` during the write, so the data is read once.
     """
@@ -30,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by=(), what: str = "table",
         writer = writer.option(key, value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.format(fmt).save(path)
     rows = int(obs.get.get("rows", 0))
     log.info("wrote %d rows of %s to %s", rows, what, path)
     return rows

@@ -51,3 +51,11 @@ def test_a_file_that_is_not_an_object_stops_the_job(spark, tmp_path):
     write(f"{folder}/meteo_a.json", "[1, 2")
     with pytest.raises(Exception, match="not a JSON object"):
         read_archive_files(spark, folder).collect()
+
+
+def test_daily_job_from_files(spark, tmp_path):
+    from skyledger.plans.ingest import daily_table_from_files
+
+    folder = str(tmp_path / "raw2")
+    write(f"{folder}/meteo_ponte_scòulnabe.json", STATION_A)
+    assert daily_table_from_files(spark, folder).count() == 2

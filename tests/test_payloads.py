@@ -49,3 +49,14 @@ def test_pending_years_and_merge(spark, tmp_path):
     assert P.new_archive_entries(payloads, merged).count() == 0
     P.merge_payloads_into_archive(spark, payloads, archive, out_dir)
     assert spark.read.parquet(out_dir).count() == 1
+
+
+def test_merge_can_keep_json_lines(spark, tmp_path):
+    archive = spark.createDataFrame(
+        [], "entry_id bigint, source_file string, entry_key string, entry_json string, landed_at timestamp")
+    href = "data:text/csv,mese%3Bgiorno*%3BPioggia%20mm%0A1%3B1%3B0"
+    payloads = spark.createDataFrame([(1, "Pian Y", 2020, None, dt.datetime(2025, 2, 3), href)], PAYLOAD_SCHEMA)
+    out = str(tmp_path / "json_additions")
+    P.merge_payloads_into_archive(spark, payloads, archive, out, fmt="json")
+    written = spark.read.json(out).collect()
+    assert len(written) == 1 and written[0].source_file == "meteo_pian_y.json" and written[0].n_records == 1
