@@ -83,10 +83,7 @@ def daily_table_from_files(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def daily_table_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily table plus a quarantine table of rejected records with their reasons."""
-    return daily_job(
-        spark, archive(spark, tables_dir), run_folder(spark, "daily"),
-        quarantine_path=run_folder(spark, "quarantine"),
-    )
+    return daily_job(spark, archive(spark, tables_dir), run_folder(spark, "daily"), with_quarantine=True)
 
 
 def archive_monthly_table(spark: SparkSession, tables_dir: str) -> DataFrame:

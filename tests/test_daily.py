@@ -151,3 +151,16 @@ def test_dedupe_keeps_first_in_archive_order(spark):
     assert [(r.day, r.temperature_mean) for r in rows] == [(1, 3.0), (29, 1.0)]
     conflicts = D.duplicate_conflicts(D.build_daily(recs)).collect()
     assert [(c.n_rows, c.n_versions, c.conflicting) for c in conflicts] == [(2, 2, True)]
+
+
+def test_daily_job_writes_daily_and_quarantine_in_one_pass(spark, tmp_path):
+    from skyledger.plans.jobs import daily_job, read_quarantine
+
+    arch = make_archive(spark, [("2024", [record(), record(day="total"), record(humidity_mean=120)])])
+    out = str(tmp_path / "daily")
+    daily = daily_job(spark, arch, out, with_quarantine=True)
+    assert daily.count() == 1 and daily.columns == D.DAILY_COLUMNS
+    q = {r.record_index: (r.reasons, json.loads(r.record)["giorno*"]) for r in read_quarantine(spark, out).collect()}
+    assert q == {1: (["date"], "total"), 2: (["humidity_mean"], 29)}
+    empty = daily_job(spark, make_archive(spark, [("2024", [record(day="total")])]), str(tmp_path / "none"))
+    assert empty.count() == 0
