@@ -1,7 +1,7 @@
 """Reference SQL of the daily and monthly reports, for checking the Spark jobs.
 
 Each constant states in plain SQL (DuckDB dialect, tables registered as views under
-their names) what one job of ``climate.py`` returns. The statements are written
+their names) what one job of ``climate.py`` or ``search.py`` returns. The statements are written
 independently of the DataFrame code: grouped aggregates, ``quantile_cont`` for exact
 interpolated quantiles, ``FILTER`` clauses for conditional counts. Column lists that
 repeat per measure or feature are spelled out from the schema lists.
@@ -209,6 +209,39 @@ SELECT station_name, month, count(*) AS n_years,
 FROM rows GROUP BY station_name, month
 """
 
+_MONTH_COUNTS = (
+    f"SELECT {_K}, "
+    + " AND ".join(f"count({m}) >= 20" for m in MEASURES) + " AS enough_days, "
+    + " AND ".join(f"count({m}) / count(*) >= 0.80" for m in MEASURES) + " AS covered "
+    + f"FROM daily_obs GROUP BY {_K}"
+)
+
+FEASIBLE_TARGETS_SQL = f"""
+WITH months AS ({_MONTH_COUNTS}),
+stations AS (SELECT DISTINCT station_name FROM daily_obs)
+SELECT t.target_id, t.station_name, t.year, t.month,
+       CASE WHEN s.station_name IS NULL THEN 'no_station'
+            WHEN t.month IS NULL OR m.station_name IS NULL THEN 'no_month'
+            WHEN NOT m.enough_days THEN 'few_valid_days'
+            ELSE 'ok' END = 'ok' AS feasible,
+       CASE WHEN s.station_name IS NULL THEN 'no_station'
+            WHEN t.month IS NULL OR m.station_name IS NULL THEN 'no_month'
+            WHEN NOT m.enough_days THEN 'few_valid_days'
+            ELSE 'ok' END AS reason
+FROM target_months t
+LEFT JOIN stations s ON s.station_name = t.station_name
+LEFT JOIN months m ON m.station_name = t.station_name AND m.year = t.year AND m.month = t.month
+"""
+
+CANDIDATE_MONTHS_SQL = f"""
+WITH months AS ({_MONTH_COUNTS})
+SELECT t.target_id, c.year AS candidate_year, c.month AS candidate_month
+FROM target_months t
+JOIN months m ON m.station_name = t.station_name AND m.year = t.year AND m.month = t.month AND m.enough_days
+JOIN months c ON c.station_name = t.station_name AND c.covered
+WHERE NOT (c.year = t.year AND c.month = t.month)
+"""
+
 # Query name -> reference SQL, for the checks that compare the Spark jobs with it.
 REFERENCE_SQL = {
     "monthly_row_counts": MONTHLY_ROW_COUNTS_SQL,
@@ -232,4 +265,6 @@ REFERENCE_SQL = {
     "anomaly_rates": ANOMALY_RATES_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "long_term_trend": LONG_TERM_TREND_SQL,
+    "feasible_targets": FEASIBLE_TARGETS_SQL,
+    "candidate_months": CANDIDATE_MONTHS_SQL,
 }
