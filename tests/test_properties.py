@@ -41,12 +41,12 @@ def test_gap_totals_equal_calendar_holes(tables):
 
 
 def test_distance_moves_with_a_shift(spark):
-    df = spark.createDataFrame([([1.0, 2.0, 2.0, 7.5],)], "a array<double>")
-    sample = F.transform(F.array_distinct(F.array_sort("a")), lambda x: F.struct(
-        x.alias("value"), F.size(F.filter("a", lambda y: y == x)).cast("bigint").alias("count")))
-    shifted = F.transform(sample, lambda s: F.struct((s["value"] + 3.25).alias("value"), s["count"].alias("count")))
-    n = F.size("a").cast("bigint")
-    row = df.select(S.wasserstein_1(sample, n, shifted, n).alias("d"), S.wasserstein_1(sample, n, sample, n).alias("z")).first()
+    df = spark.createDataFrame([([1.0, 2.0, 7.5], [4.25, 5.25, 10.75], [1, 3, 4])],
+                               "a array<double>, shifted array<double>, cum array<bigint>")
+    row = df.select(
+        S.wasserstein_1(F.col("a"), F.col("cum"), F.col("shifted"), F.col("cum")).alias("d"),
+        S.wasserstein_1(F.col("a"), F.col("cum"), F.col("a"), F.col("cum")).alias("z"),
+    ).first()
     assert row.d == pytest.approx(3.25) and row.z == 0
 
 
