@@ -42,8 +42,9 @@ def percent_decode(text: Column) -> Column:
 
 
 def decode_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per non-empty data line of every payload row, with its cells keyed by the
-    header names (``fields``) and its 1-based position after the header."""
+    """One row per data line (non-empty line after the header) of every payload row,
+    with its cells keyed by the header names (``fields``) and its 1-based number among
+    the payload's data lines (``line_index``)."""
     first_comma = F.instr(F.col("href"), ",")
     body = F.when(first_comma > 0, F.substring(F.col("href"), first_comma + 1, 1 << 30))
     decoded = payloads.select(
@@ -53,8 +54,8 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     lines = decoded.select(
         "payload_id", "station", "year", "month",
         F.split(F.col("_lines")[0], ";").alias("_header"),
-        F.posexplode(F.slice("_lines", 2, 1 << 30)).alias("_pos", "_line"),
-    ).where(F.length("_line") > 0)
+        F.posexplode(F.filter(F.slice("_lines", 2, 1 << 30), lambda x: F.length(x) > 0)).alias("_pos", "_line"),
+    )
     cells = F.split(F.col("_line"), ";")
     indexed = F.transform(
         F.col("_header"), lambda name, i: F.struct(name.alias("name"), i.alias("i"))

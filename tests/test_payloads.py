@@ -7,7 +7,7 @@ PAYLOAD_SCHEMA = "payload_id bigint, station string, year bigint, month bigint,
 
 def test_decode_keeps_plus_and_stray_percent(spark):
     # made-up download links
-    body = "mese%3Bgiorno*%3BPioggia%20mm%3BTemp.%20med%20%C2%B0C%3B%0A1%3B2%3B3.5%3B+9.5%0A1%3B3%3B5%,5%3B-%0A%0A"
+    body = "mese%3Bgiorno*%3BPioggia%20mm%3BTemp.%20med%20%C2%B0C%3B%0A1%3B2%3B3.5%3B+9.5%0A%0A1%3B3%3B5%,5%3B-%0A%0A"
     rows = [(1, "Alpha", 2020, None, dt.datetime(2025, 1, 1), "data:text/csv;charset=utf-8," + body),
             (2, "Beta", 2021, 3, dt.datetime(2025, 1, 2), "data:text/csv,giorno*%3BPioggia%20mm")]
     df = spark.createDataFrame(rows, PAYLOAD_SCHEMA)
