@@ -2,16 +2,27 @@
 
 Spark's ``percentile`` buffers a whole group in one task, which is right for small
 groups (the days of a month, the months of a station) and wrong for a global
-distribution. Here the values are range-partitioned by (group, value), ranked within
-each partition, and offset by the counts of the partitions before them, so no task ever
-holds more than one partition's rows. Only the rows at the wanted ranks are kept.
+distribution. Here the values are range-partitioned by (group, value) and sorted inside
+each partition; a row's rank is its position in the partition plus the counts of the
+partitions before it, so no task ever holds more than one partition's rows and the
+values are shuffled once. Only the rows at the wanted ranks are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id() keeps the row's position inside its partition in the
+# low 33 bits.
+_POSITION_BITS = (1 << 33) - 1
+
+
+def partition_position() -> Column:
+    """0-based position of a row in its partition, in the order the partition is read
+    (after ``sortWithinPartitions``, the sorted order)."""
+    return F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))
+
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
     """Per group: ``n`` (non-null values) and one column ``p<k>`` per probability, the
@@ -22,20 +33,20 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, prob
     """
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranged = vals.repartitionByRange(*g, "_v").withColumn("_pid", F.spark_partition_id())
-
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", *g).orderBy("_v"))
+    ranged = (
+        vals.repartitionByRange(*g, "_v")
+        .sortWithinPartitions(*g, "_v")
+        .withColumns({"_pid": F.spark_partition_id(), "_pos": partition_position()})
     )
-    per_part = ranged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_cnt"))
+    per_part = ranged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
     offsets = per_part.withColumn(
         "_offset",
         F.sum("_cnt").over(Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_pid", *g, F.coalesce("_offset", F.lit(0)).alias("_offset"))
+    ).select("_pid", *g, "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     totals = per_part.groupBy(*g).agg(F.sum("_cnt").alias("n"))
 
-    ranked = local.join(offsets, ["_pid", *g]).select(
-        *g, "_v", (F.col("_offset") + F.col("_local") - 1).alias("_rank")
+    ranked = ranged.join(offsets, ["_pid", *g]).select(
+        *g, "_v", (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("_rank")
     )
 
     targets = totals.select(

@@ -1,9 +1,9 @@
 """Exact global ranks without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Here rows
-are range-partitioned by the ordering columns, numbered inside each partition, and
-shifted by the row counts of the partitions before them; only one count per partition
-is combined, so each task holds one partition's rows.
+are range-partitioned and sorted by the ordering columns, numbered by their position in
+the partition, and shifted by the row counts of the partitions before them; only one
+count per partition is combined, so each task holds one partition's rows.
 """
 
 from __future__ import annotations
@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.quantiles import partition_position
+
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_number") -> DataFrame:
     """Adds ``name``: the 1-based position of each row in the order of ``order_cols``
     (ties broken arbitrarily but consistently within one run)."""
-    ranged = df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id())
+    ranged = (
+        df.repartitionByRange(*order_cols)
+        .sortWithinPartitions(*order_cols)
+        .withColumns({"_pid": F.spark_partition_id(), "_pos": partition_position()})
+    )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",
@@ -23,7 +29,6 @@ def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_num
             F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
-    return local.join(offsets, "_pid").withColumn(name, F.col("_offset") + F.col("_local")).drop(
-        "_pid", "_offset", "_local"
+    return ranged.join(offsets, "_pid").withColumn(name, F.col("_offset") + F.col("_pos") + 1).drop(
+        "_pid", "_offset", "_pos"
     )

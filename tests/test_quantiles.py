@@ -31,3 +31,17 @@ def test_global_row_number_is_a_dense_order(spark):
     ranks = {(r.f, r.pos): r.rn for r in out}
     expected = {key: i + 1 for i, key in enumerate(sorted(ranks))}
     assert ranks == expected
+
+
+def test_ranks_and_counts_share_one_range_shuffle(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    df = spark.range(1000).selectExpr("cast(id % 3 as string) AS g", "cast(id AS double) AS v")
+    result = exact_percentiles(df, ["g"], "v", [0.5])
+    result.collect()
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        result.explain("formatted")
+    # counts per partition and ranked rows must come from the same sampled range bounds
+    assert "ReusedExchange" in buf.getvalue()
