@@ -217,12 +217,12 @@ def stream_station_quality_counters(
     """Per-station quality counters kept current while daily rows stream in.
 
     The stream keeps per station-day counters (rows, empty rows, null cells) in Spark's
-    state store; each trigger rewrites the counters table from the state, so a restart
-    resumes from the saved state and never counts a row twice. Station counters are
-    summed from the per-day table on read: ``n_rows, distinct_days, duplicate_rows,
-    empty_rows, null_cell_pct``.
+    state store and emits, in update mode, only the station-days a trigger changed; they
+    are appended to a log under their batch id (a replayed batch overwrites its own
+    part), so a restart resumes from the saved state and never counts a row twice.
+    Readers take the latest version of each station-day (``read_quality_counters``).
     """
-    counters_dir = f"{root}/day_counters"
+    log_dir = f"{root}/day_counters"
     nulls = sum((F.col(m).isNull().cast("int") for m in MEASURES), F.lit(0))
     reader = spark.readStream.schema(DAILY_SCHEMA)
     if glob:
@@ -240,23 +240,34 @@ def stream_station_quality_counters(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counters_dir)
+        _write_batch(batch, log_dir, batch_id)
 
     (
-        per_day.writeStream.outputMode("complete")
+        per_day.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    days = spark.read.parquet(counters_dir)
+    return read_quality_counters(spark, log_dir)
+
+
+def read_quality_counters(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Station counters from the log of station-day counter versions: the latest version
+    of each station-day, summed per station."""
+    versions = spark.read.schema(
+        "station_name string, date date, rows bigint, empty bigint, null_cells bigint, _batch bigint"
+    ).parquet(log_dir)
+    days = versions.groupBy("station_name", "date").agg(
+        F.max_by(F.struct("rows", "empty", "null_cells"), F.col(BATCH_COLUMN)).alias("c")
+    )
     return days.groupBy("station_name").agg(
-        F.sum("rows").cast("bigint").alias("n_rows"),
+        F.sum("c.rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("distinct_days"),
-        (F.sum("rows") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
-        F.sum("empty").cast("bigint").alias("empty_rows"),
-        (F.lit(100.0) * F.sum("null_cells") / (F.lit(len(MEASURES)) * F.sum("rows"))).alias("null_cell_pct"),
+        (F.sum("c.rows") - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+        F.sum("c.empty").cast("bigint").alias("empty_rows"),
+        (F.lit(100.0) * F.sum("c.null_cells") / (F.lit(len(MEASURES)) * F.sum("c.rows"))).alias("null_cell_pct"),
     )
 
 
