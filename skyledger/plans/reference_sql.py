@@ -188,6 +188,20 @@ SELECT station_name, count(*) AS n_months, count(*) FILTER (WHERE is_anomaly) AS
 FROM flags GROUP BY ROLLUP (station_name)
 """
 
+_DESCRIBED = ", ".join(f"('{f}_z')" for f in _FEATURES) + ", ('anomaly_score')"
+
+DESCRIBE_ANOMALY_SCORES_SQL = f"""
+WITH {_BASELINE},
+vals AS (SELECT feature || '_z' AS name, z AS value FROM z
+         UNION ALL SELECT 'anomaly_score', anomaly_score FROM scores),
+names AS (SELECT * FROM (VALUES {_DESCRIBED}) t(name))
+SELECT n.name AS "column", count(v.value) AS n, avg(v.value) AS mean, stddev_samp(v.value) AS std,
+       min(v.value) AS min, quantile_cont(v.value, 0.25) AS p25, quantile_cont(v.value, 0.5) AS p50,
+       quantile_cont(v.value, 0.75) AS p75, max(v.value) AS max
+FROM names n LEFT JOIN vals v ON v.name = n.name
+GROUP BY n.name
+"""
+
 SEASONAL_PROFILE_SQL = f"""
 WITH {_GATED}
 SELECT station_name, CAST(floor(year / 10) * 10 AS BIGINT) AS decade, month,
@@ -263,6 +277,7 @@ REFERENCE_SQL = {
     "station_score_thresholds": STATION_SCORE_THRESHOLDS_SQL,
     "flag_anomalous_months": FLAG_ANOMALOUS_MONTHS_SQL,
     "anomaly_rates": ANOMALY_RATES_SQL,
+    "describe_anomaly_scores": DESCRIBE_ANOMALY_SCORES_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "long_term_trend": LONG_TERM_TREND_SQL,
     "feasible_targets": FEASIBLE_TARGETS_SQL,
