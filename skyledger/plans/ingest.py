@@ -15,11 +15,11 @@ from skyledger.operators.monthly import nest_monthly
 from skyledger.plans.jobs import anomaly_job, daily_job, monthly_job
 from skyledger.session import run_folder, table_path
 from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records, flatten_archive, read_archive_files
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, spread_over_cores
 
 
 def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, table_path(tables_dir, "station_archive"), required=ARCHIVE_COLUMNS)
+    return spread_over_cores(read_table(spark, table_path(tables_dir, "station_archive"), required=ARCHIVE_COLUMNS))
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
