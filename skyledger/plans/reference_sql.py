@@ -188,6 +188,19 @@ SELECT station_name, count(*) AS n_months, count(*) FILTER (WHERE is_anomaly) AS
 FROM flags GROUP BY ROLLUP (station_name)
 """
 
+TOP_ANOMALY_FEATURES_SQL = f"""
+WITH {_BASELINE},
+clipped AS (SELECT {_K}, feature, ord, value,
+                   CASE WHEN z IS NOT NULL THEN greatest(-10.0, least(10.0, z)) END AS zc FROM z),
+ranked AS (
+  SELECT {_K},
+         list(struct_pack(feature := feature, abs_z := abs(zc), z := zc, raw := value)
+              ORDER BY abs(zc) DESC NULLS LAST, ord) AS all_features
+  FROM clipped GROUP BY {_K})
+SELECT {_K}, list_slice(list_filter(all_features, lambda f: f.z IS NOT NULL), 1, 5) AS top_features
+FROM ranked
+"""
+
 _DESCRIBED = ", ".join(f"('{f}_z')" for f in _FEATURES) + ", ('anomaly_score')"
 
 DESCRIBE_ANOMALY_SCORES_SQL = f"""
@@ -278,6 +291,7 @@ REFERENCE_SQL = {
     "flag_anomalous_months": FLAG_ANOMALOUS_MONTHS_SQL,
     "anomaly_rates": ANOMALY_RATES_SQL,
     "describe_anomaly_scores": DESCRIBE_ANOMALY_SCORES_SQL,
+    "top_anomaly_features": TOP_ANOMALY_FEATURES_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "long_term_trend": LONG_TERM_TREND_SQL,
     "feasible_targets": FEASIBLE_TARGETS_SQL,
