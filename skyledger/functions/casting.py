@@ -47,25 +47,29 @@ def null_if_nan(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _double_rule(v: Column, is_number: Column, text: Column) -> Column:
+    return F.when(is_number, null_if_nan(F.try_variant_get(v, "$", "double"))).when(
+        text.rlike(DECIMAL_LITERAL), null_if_nan(text.try_cast("double"))
+    )
+
+
+def _long_rule(v: Column, is_number: Column, text: Column) -> Column:
+    return F.when(is_number, F.try_variant_get(v, "$", "bigint")).when(
+        text.rlike(INTEGER_LITERAL), text.try_cast("bigint")
+    )
+
+
 def variant_to_double(v: Column) -> Column:
     """Strict float typing: a JSON number as is (NaN is missing); a string, trimmed, only
     when it is a plain decimal literal; anything else (``"-"``, ``""``, ``"12,5"``,
     ``"nan"``, booleans) is null."""
-    text = strip_unicode(string_content(v))
-    return (
-        F.when(is_json_number(v), null_if_nan(F.try_variant_get(v, "$", "double")))
-        .when(text.rlike(DECIMAL_LITERAL), null_if_nan(text.try_cast("double")))
-    )
+    return _double_rule(v, is_json_number(v), strip_unicode(string_content(v)))
 
 
 def variant_to_long(v: Column) -> Column:
     """Strict integer typing: a JSON number truncates toward zero (NaN and infinity are
     null); a string, trimmed, must be an integer literal (``"270.0"`` is null)."""
-    text = strip_unicode(string_content(v))
-    return (
-        F.when(is_json_number(v), F.try_variant_get(v, "$", "bigint"))
-        .when(text.rlike(INTEGER_LITERAL), text.try_cast("bigint"))
-    )
+    return _long_rule(v, is_json_number(v), strip_unicode(string_content(v)))
 
 
 def variant_to_text(v: Column) -> Column:
@@ -107,7 +111,8 @@ def typed_values(df, specs, keep=()):
     """Type several raw values of a record map in staged projections.
 
     ``specs`` lists ``(name, raw_key, how)`` with ``how`` one of ``double``, ``long``,
-    ``text`` or ``string`` (string content only). Each raw value is looked up once, its
+    ``text``, ``string`` (non-blank trimmed string content only) or ``station_text``
+    (trimmed string content, or a number's JSON text). Each raw value is looked up once, its
     kind and trimmed string content are computed once, and only then typed; nesting the
     helpers above instead repeats the lookups in every branch and bloats generated code.
     ``keep`` columns pass through unchanged.
@@ -130,13 +135,9 @@ def typed_values(df, specs, keep=()):
         v, kind, text = F.col(f"_v{i}"), F.col(f"_k{i}"), F.col(f"_s{i}")
         number = F.coalesce(kind.rlike(_NUMBER_KIND), F.lit(False))
         if how == "double":
-            c = F.when(number, null_if_nan(F.try_variant_get(v, "$", "double"))).when(
-                text.rlike(DECIMAL_LITERAL), null_if_nan(text.try_cast("double"))
-            )
+            c = _double_rule(v, number, text)
         elif how == "long":
-            c = F.when(number, F.try_variant_get(v, "$", "bigint")).when(
-                text.rlike(INTEGER_LITERAL), text.try_cast("bigint")
-            )
+            c = _long_rule(v, number, text)
         elif how == "text":
             c = variant_to_text(v)
         elif how == "string":
