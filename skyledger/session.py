@@ -43,9 +43,10 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     (local runs and tests)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        # spark.checkpoint.dir is a core setting and cannot change at run time; the
+        # context's checkpoint folder is what checkpoint() and checkpoint_root() read.
         spark.sparkContext.setCheckpointDir(fallback)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
+        root = spark.sparkContext.getCheckpointDir() or fallback
     return root.rstrip("/")
 
 
