@@ -144,13 +144,14 @@ def build_daily(records: DataFrame, rules: DailyRules = DailyRules()) -> DataFra
     return validate_daily_rows(records, rules).select(*DAILY_COLUMNS)
 
 
+def record_reasons(records: DataFrame, rules: DailyRules = DailyRules()) -> DataFrame:
+    """Every record with the list of rules it breaks (empty when it passes)."""
+    return typed_records(records).select(*RECORD_ID, failed_rules(rules).alias("reasons"))
+
+
 def rejected_raw_rows(records: DataFrame, rules: DailyRules = DailyRules()) -> DataFrame:
     """Records the daily build drops, with every rule each one breaks."""
-    return (
-        typed_records(records)
-        .select(*RECORD_ID, failed_rules(rules).alias("reasons"))
-        .where(F.size("reasons") > 0)
-    )
+    return record_reasons(records, rules).where(F.size("reasons") > 0)
 
 
 def quarantine(records: DataFrame, rules: DailyRules = DailyRules()) -> DataFrame:

@@ -117,20 +117,27 @@ def missingness_by_station_year(daily: DataFrame, measures=MEASURES) -> DataFram
     )
 
 
-def rule_violation_rates(rejected: DataFrame, n_records: DataFrame, rules: list[str]) -> DataFrame:
-    """Records breaking each rule and the share breaking any, from the rejected records'
-    reason lists and the total record count (a one-row frame with column ``n``)."""
-    per_rule = rejected.select(F.explode("reasons").alias("rule")).groupBy("rule").agg(
-        F.count(F.lit(1)).alias("n_records")
+def rule_violation_rates(reasons: DataFrame, rules: list[str]) -> DataFrame:
+    """Records breaking each rule and the share breaking any, from every record's list
+    of broken rules (column ``reasons``, empty when the record passes).
+
+    One global aggregation: a conditional count per rule, partial per task.
+    """
+    counts = reasons.agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.array_contains("reasons", F.lit(r))).alias(f"_r{i}") for i, r in enumerate(rules)],
+        F.count_if(F.size("reasons") > 0).alias("_any"),
     )
-    any_rule = rejected.agg(F.count(F.lit(1)).alias("n_records")).withColumn("rule", F.lit("any"))
-    names = [*rules, "any"]
-    all_rules = n_records.select("n", F.explode(F.array(*[F.lit(r) for r in names])).alias("rule"))
-    counts = per_rule.unionByName(any_rule)
-    return all_rules.join(counts, "rule", "left").select(
-        "rule",
-        F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
-        (F.lit(100.0) * F.coalesce("n_records", F.lit(0)) / F.col("n")).alias("pct_records"),
+    names = [(r, F.col(f"_r{i}")) for i, r in enumerate(rules)] + [("any", F.col("_any"))]
+    return counts.select(
+        F.inline(F.array(*[
+            F.struct(
+                F.lit(r).alias("rule"),
+                c.cast("bigint").alias("n_records"),
+                F.try_divide(F.lit(100.0) * c, F.col("_n")).alias("pct_records"),
+            )
+            for r, c in names
+        ]))
     )
 
 

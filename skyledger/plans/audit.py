@@ -9,6 +9,7 @@ from skyledger.operators import daily as D
 from skyledger.operators import quality as Q
 from skyledger.plans.ingest import records
 from skyledger.schema import MEASURES
+from skyledger.session import checkpoint_root
 
 AUDIT_COLUMNS = ["date", "year", "month", "day", "station_name", *MEASURES]
 RULES = ["date", "station_name", "year", *MEASURES]
@@ -35,16 +36,16 @@ def gap_summary(spark, tables_dir):
 
 
 def rule_rates(spark, tables_dir):
-    recs = records(spark, tables_dir)
-    total = recs.agg(F.count(F.lit(1)).alias("n"))
-    return Q.rule_violation_rates(D.rejected_raw_rows(recs), total, RULES)
+    return Q.rule_violation_rates(D.record_reasons(records(spark, tables_dir)), RULES)
 
 
 def audit_report(spark, tables_dir):
     """The whole raw-record audit as one long table ``(report, station_name, item,
     value)``: missing-value rates, range extremes and violations, duplicates and date
-    gaps per station. The audit view is cached once and shared by the four reports."""
-    view = _view(spark, tables_dir).cache()
+    gaps per station. The audit view is checkpointed once to the shared checkpoint
+    folder, so the archive is parsed once and the four reports read the typed view."""
+    checkpoint_root(spark)
+    view = _view(spark, tables_dir).checkpoint()
     missing = Q.missing_value_rates(view, AUDIT_COLUMNS).select(
         F.lit("missing_pct").alias("report"), F.lit(None).cast("string").alias("station_name"),
         F.col("column_name").alias("item"), F.col("missing_pct").alias("value"),

@@ -164,3 +164,16 @@ def test_daily_job_writes_daily_and_quarantine_in_one_pass(spark, tmp_path):
     assert q == {1: (["date"], "total"), 2: (["humidity_mean"], 29)}
     empty = daily_job(spark, make_archive(spark, [("2024", [record(day="total")])]), str(tmp_path / "none"))
     assert empty.count() == 0
+
+
+def test_rule_violation_rates_in_one_pass(spark):
+    from skyledger.operators.quality import rule_violation_rates
+    from skyledger.schema import MEASURES
+
+    recs = records_of(spark, [record(), record(day="total"), record(station_name=None, humidity_mean=120),
+                              record(), record(temperature_mean="n.d.")])
+    rules = ["date", "station_name", "year", *MEASURES]
+    out = {r.rule: (r.n_records, r.pct_records) for r in rule_violation_rates(D.record_reasons(recs), rules).collect()}
+    assert len(out) == 16
+    assert out["date"] == (1, 20.0) and out["station_name"] == (1, 20.0) and out["humidity_mean"] == (1, 20.0)
+    assert out["any"] == (2, 40.0) and out["pressure_mean"] == (0, 0.0)
