@@ -104,7 +104,8 @@ class MonthlyStore:
     batch, every year-month it touches is recomputed from all rows received for it and
     its partition of the monthly table is replaced. Rows for any past month may arrive
     at any time, and a replayed batch overwrites its own partitions, so the table always
-    equals the monthly build over every row received so far.
+    equals the monthly build over every row received so far. The touched year-months,
+    a set bounded by the calendar, are collected to steer partition pruning.
     """
 
     def __init__(self, spark: SparkSession, root: str):
