@@ -143,28 +143,55 @@ _LONG = " UNION ALL ".join(
     for i, f in enumerate(_FEATURES)
 )
 
-_BASELINE = f"""
+def _scoring(by: tuple[str, ...]) -> str:
+    """CTEs from the gate to scores and thresholds, with baselines per ``by``."""
+    keys = ", ".join(by)
+    on = " AND ".join(f"l.{k} = m.{k}" for k in by)
+    on_b = " AND ".join(f"l.{k} = b.{k}" for k in by)
+    on_t = " AND ".join(f"s.{k} = t.{k}" for k in by)
+    return f"""
 {_GATED},
 long AS ({_LONG}),
-med AS (SELECT station_name, feature, quantile_cont(value, 0.5) AS median
-        FROM long GROUP BY station_name, feature),
+med AS (SELECT {keys}, feature, quantile_cont(value, 0.5) AS median
+        FROM long GROUP BY {keys}, feature),
 base AS (
-  SELECT m.station_name, m.feature, m.median,
+  SELECT {", ".join(f"m.{k}" for k in by)}, m.feature, m.median,
          nullif(1.4826 * quantile_cont(abs(l.value - m.median), 0.5), 0) AS mad
-  FROM med m JOIN long l USING (station_name, feature)
-  GROUP BY m.station_name, m.feature, m.median),
+  FROM med m JOIN long l ON {on} AND l.feature = m.feature
+  GROUP BY {", ".join(f"m.{k}" for k in by)}, m.feature, m.median),
 z AS (
   SELECT l.*, (l.value - b.median) / b.mad AS z
-  FROM long l JOIN base b USING (station_name, feature)),
+  FROM long l JOIN base b ON {on_b} AND l.feature = b.feature),
 scores AS (
   SELECT {_K}, count(z) AS n_features_used,
          avg(abs(CASE WHEN z IS NOT NULL THEN greatest(-10.0, least(10.0, z)) END)) AS anomaly_score
   FROM z GROUP BY {_K}),
 thresholds AS (
-  SELECT station_name, quantile_cont(anomaly_score, 0.99) AS threshold_p99
-  FROM scores GROUP BY station_name)
+  SELECT {keys}, quantile_cont(anomaly_score, 0.99) AS threshold_p99
+  FROM scores GROUP BY {keys}),
+flags AS (
+  SELECT s.*, t.threshold_p99, coalesce(s.anomaly_score >= t.threshold_p99, false) AS is_anomaly
+  FROM scores s JOIN thresholds t ON {on_t}),
+top AS (
+  SELECT {_K}, feature, ord, value AS raw, greatest(-10.0, least(10.0, z)) AS zc,
+         row_number() OVER (PARTITION BY {_K} ORDER BY abs(greatest(-10.0, least(10.0, z))) DESC, ord) AS rank
+  FROM z WHERE z IS NOT NULL),
+top_json AS (
+  SELECT {_K}, '[' || string_agg('["' || feature || '",' || CAST(abs(zc) AS VARCHAR) || ',' || CAST(zc AS VARCHAR)
+                                 || ',' || CAST(raw AS VARCHAR) || ']', ',' ORDER BY rank) || ']' AS top_features
+  FROM top WHERE rank <= 5 GROUP BY {_K}),
+anomalies AS (
+  SELECT f.station_name, f.year, f.month, f.anomaly_score, f.threshold_p99, f.is_anomaly,
+         g.n_days_rows, g.n_features_present, f.n_features_used, g.mean_coverage_core,
+         g.gate_reason, coalesce(j.top_features, '[]') AS top_features
+  FROM flags f
+  JOIN gated g USING (station_name, year, month)
+  LEFT JOIN top_json j USING (station_name, year, month))
 """
 
+
+_BASELINE = _scoring(("station_name",))
+
 ROBUST_STATION_BASELINE_SQL = f"WITH {_BASELINE} SELECT station_name, feature, median, mad FROM base"
 
 ANOMALY_SCORES_SQL = f"WITH {_BASELINE} SELECT {_K}, n_features_used, anomaly_score FROM scores"
@@ -179,10 +206,7 @@ FROM scores s JOIN thresholds t USING (station_name)
 """
 
 ANOMALY_RATES_SQL = f"""
-WITH {_BASELINE},
-flags AS (
-  SELECT s.station_name, coalesce(s.anomaly_score >= t.threshold_p99, false) AS is_anomaly
-  FROM scores s JOIN thresholds t USING (station_name))
+WITH {_BASELINE}
 SELECT station_name, count(*) AS n_months, count(*) FILTER (WHERE is_anomaly) AS n_flagged,
        100.0 * count(*) FILTER (WHERE is_anomaly) / count(*) AS pct_flagged
 FROM flags GROUP BY ROLLUP (station_name)
@@ -215,6 +239,17 @@ FROM names n LEFT JOIN vals v ON v.name = n.name
 GROUP BY n.name
 """
 
+BUILD_ANOMALY_TABLE_SQL = f"WITH {_BASELINE} SELECT * FROM anomalies"
+
+SEASONAL_ANOMALY_TABLE_SQL = f"WITH {_scoring(('station_name', 'month'))} SELECT * FROM anomalies"
+
+FLAGGED_ANOMALIES_SQL = f"""
+WITH {_BASELINE}
+SELECT station_name, year, month, anomaly_score, threshold_p99, is_anomaly, n_features_used,
+       mean_coverage_core, top_features
+FROM anomalies WHERE is_anomaly
+"""
+
 SEASONAL_PROFILE_SQL = f"""
 WITH {_GATED}
 SELECT station_name, CAST(floor(year / 10) * 10 AS BIGINT) AS decade, month,
@@ -292,6 +327,9 @@ REFERENCE_SQL = {
     "anomaly_rates": ANOMALY_RATES_SQL,
     "describe_anomaly_scores": DESCRIBE_ANOMALY_SCORES_SQL,
     "top_anomaly_features": TOP_ANOMALY_FEATURES_SQL,
+    "build_anomaly_table": BUILD_ANOMALY_TABLE_SQL,
+    "seasonal_anomaly_table": SEASONAL_ANOMALY_TABLE_SQL,
+    "flagged_anomalies": FLAGGED_ANOMALIES_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "long_term_trend": LONG_TERM_TREND_SQL,
     "feasible_targets": FEASIBLE_TARGETS_SQL,
