@@ -36,6 +36,11 @@ class AnomalyConfig:
     baseline_by: tuple = ("station_name",)
 
 
+# Scores, thresholds and |z| equal to this many decimals count as equal, so last-bit
+# floating-point noise (a threshold interpolated between equal scores, two features
+# whose z-scores are equal in exact arithmetic) never decides a flag or a rank.
+TIE_DECIMALS = 9
+
 ANOMALY_COLUMNS = [
     "station_name", "year", "month", "anomaly_score", "threshold_p99", "is_anomaly",
     "n_days_rows", "n_features_present", "n_features_used", "mean_coverage_core",
@@ -145,11 +150,16 @@ def score_columns(robust: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> Da
     df = df.withColumn(
         "threshold_p99", F.percentile(F.col("anomaly_score"), F.lit(cfg.quantile)).over(_baseline_window(cfg))
     )
-    df = df.withColumn("is_anomaly", F.coalesce(F.col("anomaly_score") >= F.col("threshold_p99"), F.lit(False)))
+    df = df.withColumn(
+        "is_anomaly",
+        F.coalesce(
+            F.round("anomaly_score", TIE_DECIMALS) >= F.round("threshold_p99", TIE_DECIMALS), F.lit(False)
+        ),
+    )
 
     candidates = F.array(*[
         F.struct(
-            (-F.abs(F.col(f"{f}__zc"))).alias("neg_abs_z"),
+            (-F.round(F.abs(F.col(f"{f}__zc")), TIE_DECIMALS)).alias("neg_abs_z"),
             F.lit(i).alias("order"),
             F.lit(f).alias("feature"),
             F.abs(F.col(f"{f}__zc")).alias("abs_z"),

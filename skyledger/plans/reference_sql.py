@@ -109,7 +109,8 @@ _PRESENT = " + ".join(f"CAST({f} IS NOT NULL AS INTEGER)" for f in _FEATURES)
 _COV_SUM = " + ".join(f"coalesce({c}, 0.0)" for _, c in CORE_FEATURES)
 _COV_N = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for _, c in CORE_FEATURES)
 
-_GATED = f"""
+def _gated_from(source: str) -> str:
+    return f"""
 gated AS (
   SELECT *,
          CASE WHEN NOT coalesce(n_days_rows >= 28, false) THEN 'LOW_DAYS'
@@ -118,7 +119,24 @@ gated AS (
               ELSE 'OK' END AS gate_reason
   FROM (SELECT *, ({_PRESENT}) AS n_features_present,
                ({_COV_SUM}) / nullif(({_COV_N}), 0) AS mean_coverage_core
-        FROM month_summaries))
+        FROM {source}))
+"""
+
+
+_GATED = _gated_from("month_summaries")
+
+# The monthly columns the anomaly scoring reads, computed from daily rows.
+_MONTHLY_FROM_DAILY = f"""
+monthly_from_daily AS (
+  SELECT {_K}, count(*) AS n_days_rows,
+         coalesce(sum(precipitation), 0.0) AS precipitation_sum,
+         count(*) FILTER (WHERE precipitation > 0) AS precipitation_rainy_days,
+         avg(temperature_min) AS temperature_min_mean, avg(temperature_mean) AS temperature_mean_mean,
+         avg(temperature_max) AS temperature_max_mean, avg(humidity_mean) AS humidity_mean_mean,
+         avg(wind_speed_mean) AS wind_speed_mean_mean, avg(solar_radiation) AS solar_radiation_mean,
+         avg(pressure_mean) AS pressure_mean_mean,
+         {", ".join(f"count({c[:-len('_coverage')]}) / count(*) AS {c}" for c in sorted({c for _, c in CORE_FEATURES}))}
+  FROM daily_obs GROUP BY {_K})
 """
 
 FEATURE_AVAILABILITY_SQL = f"""
@@ -143,14 +161,14 @@ _LONG = " UNION ALL ".join(
     for i, f in enumerate(_FEATURES)
 )
 
-def _scoring(by: tuple[str, ...]) -> str:
+def _scoring(by: tuple[str, ...], gated: str = _GATED) -> str:
     """CTEs from the gate to scores and thresholds, with baselines per ``by``."""
     keys = ", ".join(by)
     on = " AND ".join(f"l.{k} = m.{k}" for k in by)
     on_b = " AND ".join(f"l.{k} = b.{k}" for k in by)
     on_t = " AND ".join(f"s.{k} = t.{k}" for k in by)
     return f"""
-{_GATED},
+{gated},
 long AS ({_LONG}),
 med AS (SELECT {keys}, feature, quantile_cont(value, 0.5) AS median
         FROM long GROUP BY {keys}, feature),
@@ -170,11 +188,11 @@ thresholds AS (
   SELECT {keys}, quantile_cont(anomaly_score, 0.99) AS threshold_p99
   FROM scores GROUP BY {keys}),
 flags AS (
-  SELECT s.*, t.threshold_p99, coalesce(s.anomaly_score >= t.threshold_p99, false) AS is_anomaly
+  SELECT s.*, t.threshold_p99, coalesce(round(s.anomaly_score, 9) >= round(t.threshold_p99, 9), false) AS is_anomaly
   FROM scores s JOIN thresholds t ON {on_t}),
 top AS (
   SELECT {_K}, feature, ord, value AS raw, greatest(-10.0, least(10.0, z)) AS zc,
-         row_number() OVER (PARTITION BY {_K} ORDER BY abs(greatest(-10.0, least(10.0, z))) DESC, ord) AS rank
+         row_number() OVER (PARTITION BY {_K} ORDER BY round(abs(greatest(-10.0, least(10.0, z))), 9) DESC, ord) AS rank
   FROM z WHERE z IS NOT NULL),
 top_json AS (
   SELECT {_K}, '[' || string_agg('["' || feature || '",' || CAST(abs(zc) AS VARCHAR) || ',' || CAST(zc AS VARCHAR)
@@ -201,7 +219,7 @@ STATION_SCORE_THRESHOLDS_SQL = f"WITH {_BASELINE} SELECT station_name, threshold
 FLAG_ANOMALOUS_MONTHS_SQL = f"""
 WITH {_BASELINE}
 SELECT s.station_name, s.year, s.month, s.anomaly_score, t.threshold_p99,
-       coalesce(s.anomaly_score >= t.threshold_p99, false) AS is_anomaly
+       coalesce(round(s.anomaly_score, 9) >= round(t.threshold_p99, 9), false) AS is_anomaly
 FROM scores s JOIN thresholds t USING (station_name)
 """
 
@@ -219,7 +237,7 @@ clipped AS (SELECT {_K}, feature, ord, value,
 ranked AS (
   SELECT {_K},
          list(struct_pack(feature := feature, abs_z := abs(zc), z := zc, raw := value)
-              ORDER BY abs(zc) DESC NULLS LAST, ord) AS all_features
+              ORDER BY round(abs(zc), 9) DESC NULLS LAST, ord) AS all_features
   FROM clipped GROUP BY {_K})
 SELECT {_K}, list_slice(list_filter(all_features, lambda f: f.z IS NOT NULL), 1, 5) AS top_features
 FROM ranked
@@ -250,6 +268,19 @@ SELECT station_name, year, month, anomaly_score, threshold_p99, is_anomaly, n_fe
 FROM anomalies WHERE is_anomaly
 """
 
+DAILY_TO_ANOMALIES_SQL = (
+    f"WITH {_MONTHLY_FROM_DAILY}, {_scoring(('station_name',), _gated_from('monthly_from_daily'))} "
+    "SELECT * FROM anomalies"
+)
+
+FLAGGED_MONTH_EXPLANATIONS_SQL = f"""
+WITH {_BASELINE}
+SELECT f.station_name, f.year, f.month, f.anomaly_score, f.threshold_p99, t.rank,
+       t.feature, abs(t.zc) AS abs_z, t.zc AS z, t.raw
+FROM flags f JOIN top t USING (station_name, year, month)
+WHERE f.is_anomaly AND t.rank <= 5
+"""
+
 SEASONAL_PROFILE_SQL = f"""
 WITH {_GATED}
 SELECT station_name, CAST(floor(year / 10) * 10 AS BIGINT) AS decade, month,
@@ -330,6 +361,8 @@ REFERENCE_SQL = {
     "build_anomaly_table": BUILD_ANOMALY_TABLE_SQL,
     "seasonal_anomaly_table": SEASONAL_ANOMALY_TABLE_SQL,
     "flagged_anomalies": FLAGGED_ANOMALIES_SQL,
+    "daily_to_anomalies": DAILY_TO_ANOMALIES_SQL,
+    "flagged_month_explanations": FLAGGED_MONTH_EXPLANATIONS_SQL,
     "seasonal_profile": SEASONAL_PROFILE_SQL,
     "long_term_trend": LONG_TERM_TREND_SQL,
     "feasible_targets": FEASIBLE_TARGETS_SQL,
