@@ -80,7 +80,7 @@ def stream_archive_to_daily(
     Returns the daily table after the stream has caught up (repeats kept).
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(build_daily(archive_records(batch)), daily_dir, batch_id)
+        _write_batch(build_daily(archive_records(batch)), daily_dir, batch_id, partition_by=("year",))
 
     _run(spark, source_dir, ARCHIVE_STREAM_SCHEMA, checkpoint_dir, handle, glob, max_files_per_trigger)
     return read_daily_store(spark, daily_dir)
@@ -173,9 +173,10 @@ def stream_payload_merge(
 ) -> DataFrame:
     """Merge fetched payloads into the archive as they arrive.
 
-    Received payload rows are kept per batch; after each batch, the entries of every
-    station-year it touches are rebuilt from all payloads received for it and replace
-    that entry partition in the additions folder. Years the archive held before the
+    Received payload rows are kept per year and batch; after each batch, the entries of
+    every station-year it touches are rebuilt from all payloads received for it (only the
+    touched years' partitions are read; the year list is bounded by the calendar) and
+    replace that entry partition in the additions folder. Years the archive held before the
     stream are never written, so stored years stay unchanged; a payload row that arrives
     twice counts once. Returns ``station, year, source_file, n_records`` of the entries
     added so far.
@@ -184,10 +185,11 @@ def stream_payload_merge(
     additions_dir = f"{root}/archive_additions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, received_dir, batch_id)
+        _write_batch(batch, received_dir, batch_id, partition_by=("year",))
         touched = batch.select("station", "year").distinct()
-        received = spark.read.schema(PAYLOAD_STREAM_SCHEMA).parquet(received_dir)
-        relevant = received.join(touched, ["station", "year"], "left_semi")
+        years = [r["year"] for r in touched.select("year").distinct().collect()]
+        received = spark.read.schema(PAYLOAD_STREAM_SCHEMA + ", _batch bigint").parquet(received_dir)
+        relevant = received.where(F.col("year").isin(years)).join(touched, ["station", "year"], "left_semi")
         entries = new_archive_entries(relevant, archive)
         (
             entries.select("slug", "entry_key", "station", "year", "source_file", "entry_json", "n_records", "landed_at")
