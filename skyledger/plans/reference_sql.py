@@ -1,10 +1,10 @@
-"""Reference SQL of the daily and monthly reports, for checking the Spark jobs.
+"""Reference SQL of the daily, monthly, anomaly and similarity-gate jobs, for checking.
 
 Each constant states in plain SQL (DuckDB dialect, tables registered as views under
-their names) what one job of ``climate.py`` or ``search.py`` returns. The statements are written
-independently of the DataFrame code: grouped aggregates, ``quantile_cont`` for exact
-interpolated quantiles, ``FILTER`` clauses for conditional counts. Column lists that
-repeat per measure or feature are spelled out from the schema lists.
+their names) what one job of ``climate.py`` or ``search.py`` returns. The statements are
+written independently of the DataFrame code: grouped aggregates, ``quantile_cont`` for
+exact interpolated quantiles, ``FILTER`` clauses for conditional counts. Column lists
+that repeat per measure or feature are spelled out from the schema lists.
 """
 
 from __future__ import annotations
@@ -109,6 +109,7 @@ _PRESENT = " + ".join(f"CAST({f} IS NOT NULL AS INTEGER)" for f in _FEATURES)
 _COV_SUM = " + ".join(f"coalesce({c}, 0.0)" for _, c in CORE_FEATURES)
 _COV_N = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for _, c in CORE_FEATURES)
 
+
 def _gated_from(source: str) -> str:
     return f"""
 gated AS (
@@ -161,6 +162,7 @@ _LONG = " UNION ALL ".join(
     for i, f in enumerate(_FEATURES)
 )
 
+
 def _scoring(by: tuple[str, ...], gated: str = _GATED) -> str:
     """CTEs from the gate to scores and thresholds, with baselines per ``by``."""
     keys = ", ".join(by)
