@@ -60,3 +60,25 @@ def test_merge_can_keep_json_lines(spark, tmp_path):
     P.merge_payloads_into_archive(spark, payloads, archive, out, fmt="json")
     written = spark.read.json(out).collect()
     assert len(written) == 1 and written[0].source_file == "meteo_pian_y.json" and written[0].n_records == 1
+
+
+def test_pending_years_match_plain_python(spark, tables_root):
+    import re
+
+    folder = f"{tables_root}/sf0.01"
+    options = spark.read.parquet(f"{folder}/year_options.parquet")
+    archive = spark.read.parquet(f"{folder}/station_archive.parquet")
+    held = set()
+    for r in archive.select("source_file", "entry_key").collect():
+        m = re.search(r"/meteo_([^/]*)\.json$", r.source_file)
+        if m:
+            held.add((m.group(1), r.entry_key))
+    expected = set()
+    for r in options.collect():
+        text = r.year_text.strip()
+        if r.enabled and re.fullmatch(r"[0-9]+", text):
+            slug = r.station.lower().replace(" ", "_")
+            if (slug, str(int(text))) not in held:
+                expected.add((r.station, int(text)))
+    got = {(r.station, r.year) for r in P.pending_fetch_years(options, archive).collect()}
+    assert got == expected and got
