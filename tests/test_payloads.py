@@ -82,3 +82,26 @@ def test_pending_years_match_plain_python(spark, tables_root):
                 expected.add((r.station, int(text)))
     got = {(r.station, r.year) for r in P.pending_fetch_years(options, archive).collect()}
     assert got == expected and got
+
+
+def test_decode_matches_plain_python(spark, tables_root):
+    from urllib.parse import unquote
+
+    df = spark.read.parquet(f"{tables_root}/odd/csv_payloads.parquet")
+    expected = []
+    for r in df.collect():
+        body = unquote(r.href.split(",", 1)[1]) if "," in r.href else None
+        if body is None:
+            continue
+        lines = body.split("\n")
+        header = lines[0].split(";")
+        data = [line for line in lines[1:] if line]
+        for n, line in enumerate(data, start=1):
+            cells = line.split(";")
+            fields = {}
+            for i, name in enumerate(header):
+                if name and i < len(cells) and name not in fields:
+                    fields[name] = cells[i]
+            expected.append((r.payload_id, n, tuple(sorted(fields.items()))))
+    got = [(r.payload_id, r.line_index, tuple(sorted(r.fields.items()))) for r in P.decode_payloads(df).collect()]
+    assert sorted(got) == sorted(expected) and got
