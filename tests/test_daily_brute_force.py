@@ -81,3 +81,35 @@ def test_daily_build_matches_plain_python(spark, tables_root, scale):
 
     assert sorted(got, key=key) == sorted(expected, key=key)
     assert rejected_raw_rows(records).count() == n_records - len(expected)
+
+
+def _canon(v):
+    """Parsed JSON with NaN made comparable."""
+    if isinstance(v, float) and math.isnan(v):
+        return "__nan__"
+    if isinstance(v, dict):
+        return {k: _canon(x) for k, x in v.items()}
+    if isinstance(v, list):
+        return [_canon(x) for x in v]
+    return v
+
+
+def test_flatten_matches_plain_python(spark, tables_root):
+    from skyledger.sources.archive import flatten_archive
+
+    archive = spark.read.parquet(f"{tables_root}/odd/station_archive.parquet")
+    expected = {}
+    for e in archive.select("entry_id", "entry_json").collect():
+        value = json.loads(e.entry_json)
+        if not isinstance(value, list):
+            continue
+        for i, rec in enumerate(value):
+            st = rec.get("stazione") if isinstance(rec, dict) else None
+            text = st if isinstance(st, str) or st is None else json.dumps(st)
+            expected[(e.entry_id, i)] = (text, _canon(rec))
+    got = {(r.entry_id, r.record_index): (r.station, _canon(json.loads(r.record)))
+           for r in flatten_archive(archive).collect()}
+    assert got.keys() == expected.keys()
+    for k, (station, rec) in expected.items():
+        assert got[k][0] == station, k
+        assert got[k][1] == rec, k
