@@ -113,3 +113,34 @@ def test_flatten_matches_plain_python(spark, tables_root):
     for k, (station, rec) in expected.items():
         assert got[k][0] == station, k
         assert got[k][1] == rec, k
+
+
+def test_audit_view_matches_plain_python(spark, tables_root):
+    from skyledger.operators.daily import audit_view
+
+    archive = spark.read.parquet(f"{tables_root}/odd/station_archive.parquet")
+    expected = {}
+    for e in archive.select("entry_id", "entry_json").collect():
+        value = json.loads(e.entry_json)
+        if not isinstance(value, list):
+            continue
+        for i, rec in enumerate(value):
+            rec = rec if isinstance(rec, dict) else {}
+            y, m, d = (to_float(rec.get(k)) for k in ("anno", "mese", "giorno*"))
+            date = None
+            if all(x is not None and x == int(x) for x in (y, m, d)):
+                try:
+                    date = dt.date(int(y), int(m), int(d))
+                except (ValueError, OverflowError):
+                    date = None
+            st = rec.get("stazione")
+            if isinstance(st, str):
+                st = st.strip() or None
+            elif is_number(st):
+                st = json.dumps(st)
+            else:
+                st = None
+            measures = tuple(to_float(rec.get(RAW_MEASURE_KEYS[x])) for x in MEASURES)
+            expected[(e.entry_id, i)] = (date, y, m, d, st, *measures)
+    got = {(r.entry_id, r.record_index): tuple(r)[2:] for r in audit_view(archive_records(archive)).collect()}
+    assert got == expected
