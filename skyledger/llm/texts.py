@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.session import run_folder
+
 
 def identified(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` (bigint) and ``text`` of every row with an identifier; null text is
@@ -76,3 +78,11 @@ def merged(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[p
             held, count = [], 0
     if held:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps neither
+    repeat the work nor depend on the executors that did it."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
