@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.leaks import find_leaks
+from skyledger.llm.licences import find_licences
+from skyledger.llm.nearest import top_inner_products, whole_components
+from skyledger.llm.packing import pack_documents
 from skyledger.llm.repeated_bytes import remove_repeated_strings
 from skyledger.llm.repeated_words import remove_repeated_passages
+from skyledger.llm.simhash import near_duplicate_groups
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,3 +32,31 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     once is gone, as counts and a digest of the remaining bytes."""
     cut = remove_repeated_strings(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 1024 tokens. The
+    tokenizer's folder is named by TOKENIZER_DIR."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return pack_documents(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors of highest integer inner product for every twentieth embedding."""
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", whole_components("embedding").alias("v"))
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, by fingerprints four bits apart."""
+    return near_duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The public licences whose notices stand in each document."""
+    return find_licences(_table(spark, tables_dir, "documents"))
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that each document repeats, small changes included."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
