@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.language import identify_languages, train_languages
 from skyledger.llm.leaks import find_leaks
 from skyledger.llm.licences import find_licences
 from skyledger.llm.nearest import top_inner_products, whole_components
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.quality import score_quality, train_quality
 from skyledger.llm.repeated_bytes import remove_repeated_strings
 from skyledger.llm.repeated_words import remove_repeated_passages
+from skyledger.llm.samples import fold, labelled_sample
 from skyledger.llm.simhash import near_duplicate_groups
+from skyledger.llm.toxicity import score_toxicity, train_toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +64,37 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that each document repeats, small changes included."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _scored(scores: DataFrame, held_out) -> DataFrame:
+    """``score`` with the decision at 0.7, and whether a document's label was withheld
+    from training."""
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str, most: int = 2000) -> DataFrame:
+    """Quality score of every document, learnt from at most ``most`` labelled documents of
+    either kind; a quarter of the labels is withheld for evaluation."""
+    docs, held_out = _table(spark, tables_dir, "documents"), fold(4) == 2
+    sample = labelled_sample(docs, _table(spark, tables_dir, "labels").where(~held_out), "quality", most)
+    return _scored(score_quality(docs, train_quality(sample)), held_out)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str, most: int = 6000) -> DataFrame:
+    """Toxicity score of every document, learnt from at most ``most`` labelled documents of
+    either kind; a third of the labels is withheld for evaluation."""
+    docs, held_out = _table(spark, tables_dir, "documents"), fold(3) == 1
+    sample = labelled_sample(docs, _table(spark, tables_dir, "labels").where(~held_out), "toxic", most)
+    return _scored(score_toxicity(docs, train_toxicity(sample)), held_out)
+
+
+def document_languages(spark: SparkSession, tables_dir: str, most: int = 500) -> DataFrame:
+    """Language of every document, learnt from at most ``most`` documents of each declared
+    language; a fifth of the documents is withheld for evaluation."""
+    docs, held_out = _table(spark, tables_dir, "documents"), fold(5) == 0
+    model = train_languages(labelled_sample(docs, docs.where(~held_out), "lang", most))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )

@@ -23,63 +23,71 @@ _LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    """Logistic function, in place."""
-    np.multiply(x, 0.5, out=x)
-    np.tanh(x, out=x)
-    x += 1
-    x *= 0.5
+def _squash(x: np.ndarray) -> np.ndarray:
+    """x / (1 + |x|), in place: shaped like the hyperbolic tangent, at a fraction of its
+    cost. Its slope is (1 - |result|) squared."""
+    x /= np.abs(x) + 1
     return x
 
 
 def _read(layer: dict, steps: np.ndarray, keep: bool = False) -> tuple[np.ndarray, list]:
-    """States after every step; ``steps`` holds one row of bytes per step. With ``keep``,
-    also what training needs."""
-    size = layer["u"].shape[0]
-    states = np.zeros((len(steps) + 1, steps.shape[1], size), np.float32)
+    """States after every step, one column per stretch; ``steps`` holds one row of bytes
+    per step. With ``keep``, also what training needs."""
+    size = layer["u"].shape[1]
+    states = np.zeros((len(steps) + 1, size, steps.shape[1]), np.float32)
     kept = []
     for t, codes in enumerate(steps):
         before = states[t]
-        given, own = layer["x"][codes], before @ layer["u"]
-        gates = _sigmoid(given[:, : 2 * size] + own[:, : 2 * size])
-        update, reset = gates[:, :size], gates[:, size:]
-        new = np.tanh(given[:, 2 * size :] + reset * own[:, 2 * size :])
-        states[t + 1] = new + update * (before - new)
+        given, own = layer["x"].take(codes, axis=1), layer["u"] @ before
+        gates = given[: 2 * size]
+        gates += own[: 2 * size]
+        _squash(gates)
+        gates += 1
+        gates *= 0.5
+        update, reset = gates[:size], gates[size:]
+        new = given[2 * size :]
+        new += reset * own[2 * size :]
+        _squash(new)
+        after = np.subtract(before, new, out=states[t + 1])
+        after *= update
+        after += new
         if keep:
-            kept.append((update, reset, new, own[:, 2 * size :]))
+            kept.append((update, reset, new, own[2 * size :]))
     return states, kept
 
 
 def _learn(layer: dict, steps: np.ndarray, states: np.ndarray, kept: list, from_above: np.ndarray) -> dict:
     """Gradients of one layer, by backpropagation through time."""
-    size = layer["u"].shape[0]
-    grads = {"x": np.zeros_like(layer["x"]), "u": np.zeros_like(layer["u"])}
+    to_given, to_u = np.empty((len(layer["x"]), *steps.shape), np.float32), np.zeros_like(layer["u"])
     carried = np.zeros_like(states[0])
     for t in range(len(steps) - 1, -1, -1):
         update, reset, new, own = kept[t]
         d = carried + from_above[t]
-        d_new = d * (1 - update) * (1 - new * new)
-        d_update = d * (states[t] - new) * update * (1 - update)
-        d_reset = d_new * own * reset * (1 - reset)
-        d_own = np.hstack([d_update, d_reset, d_new * reset])
-        np.add.at(grads["x"], steps[t], np.hstack([d_update, d_reset, d_new]))
-        grads["u"] += states[t].T @ d_own
-        carried = d * update + d_own @ layer["u"].T
-    return grads
+        d_new = d * (1 - update) * (1 - np.abs(new)) ** 2
+        d_update = d * (states[t] - new) * (1 - np.abs(2 * update - 1)) ** 2 / 2
+        d_reset = d_new * own * (1 - np.abs(2 * reset - 1)) ** 2 / 2
+        to_given[:, t] = np.concatenate([d_update, d_reset, d_new])
+        d_own = np.concatenate([d_update, d_reset, d_new * reset])
+        to_u += d_own @ states[t].T
+        carried = d * update + layer["u"].T @ d_own
+    codes = steps.ravel()
+    to_x = np.stack([np.bincount(codes, row.ravel(), 256) for row in to_given]).astype(np.float32)
+    return {"x": to_x, "u": to_u}
 
 
 def _probabilities(model: dict, steps: np.ndarray, keep: bool = False):
+    """Probability of each language (second axis) at every byte, and what led to it."""
     ahead, kept_ahead = _read(model["ahead"], steps, keep)
     back, kept_back = _read(model["back"], steps[::-1], keep)
-    both = np.concatenate([ahead[1:], back[:0:-1]], axis=2)
-    scores = both @ model["out"]["w"] + model["out"]["b"]
-    scores -= scores.max(axis=2, keepdims=True)
+    both = np.concatenate([ahead[1:], back[:0:-1]], axis=1)
+    scores = model["out"]["w"] @ both + model["out"]["b"]
+    scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=2, keepdims=True)
+    scores /= scores.sum(axis=1, keepdims=True)
     return scores, both, (ahead, kept_ahead, back, kept_back)
 
 
-def train_languages(samples: list[tuple[bytes, str]], size: int = 12, rounds: int = 500, batch: int = 128, seed: int = 0) -> dict | None:
+def train_languages(samples: list[tuple[bytes, str]], size: int = 8, rounds: int = 500, batch: int = 128, seed: int = 0) -> dict | None:
     """A network from ``(text, language)``; every language counts alike. None without
     samples."""
     names = sorted({name for text, name in samples if text})
@@ -87,12 +95,12 @@ def train_languages(samples: list[tuple[bytes, str]], size: int = 12, rounds: in
         return None
     rng = np.random.default_rng(seed)
     layer = lambda: {
-        "x": rng.normal(0, 0.3, (256, 3 * size)).astype(np.float32),
-        "u": rng.normal(0, size**-0.5, (size, 3 * size)).astype(np.float32),
+        "x": rng.normal(0, 0.3, (3 * size, 256)).astype(np.float32),
+        "u": rng.normal(0, size**-0.5, (3 * size, size)).astype(np.float32),
     }
     model = {
         "ahead": layer(), "back": layer(),
-        "out": {"w": rng.normal(0, 0.3, (2 * size, len(names))).astype(np.float32), "b": np.zeros(len(names), np.float32)},
+        "out": {"w": rng.normal(0, 0.3, (len(names), 2 * size)).astype(np.float32), "b": np.zeros((len(names), 1), np.float32)},
     }
     moments = {(part, k): [np.zeros_like(v), np.zeros_like(v)] for part, own in model.items() for k, v in own.items()}
     by_name = [[text for text, own in samples if own == name and text] for name in names]
@@ -105,13 +113,13 @@ def train_languages(samples: list[tuple[bytes, str]], size: int = 12, rounds: in
             part = np.frombuffer(text[start : start + _STRETCH], np.uint8)
             steps[: len(part), column] = part
         found, both, (ahead, kept_ahead, back, kept_back) = _probabilities(model, steps, keep=True)
-        found[:, np.arange(batch), truth] -= 1
+        found[:, truth, np.arange(batch)] -= 1
         found /= batch * _STRETCH / 8
-        above = found @ model["out"]["w"].T
+        above = model["out"]["w"].T @ found
         grads = {
-            "ahead": _learn(model["ahead"], steps, ahead, kept_ahead, above[:, :, :size]),
-            "back": _learn(model["back"], steps[::-1], back, kept_back, above[::-1, :, size:]),
-            "out": {"w": np.tensordot(both, found, axes=([0, 1], [0, 1])), "b": found.sum(axis=(0, 1))},
+            "ahead": _learn(model["ahead"], steps, ahead, kept_ahead, above[:, :size]),
+            "back": _learn(model["back"], steps[::-1], back, kept_back, above[::-1, size:]),
+            "out": {"w": np.tensordot(found, both, axes=([0, 2], [0, 2])), "b": found.sum(axis=(0, 2))[:, None]},
         }
         rate = 0.02 * min(1.0, 2 * (1 - step / (rounds + 1)))
         for (part, k), (mean, square) in moments.items():  # Adam
@@ -134,8 +142,8 @@ def language_probabilities(texts: list[bytes], model: dict, together: int = 2048
     for start in range(0, len(stretches), together):
         steps = np.ascontiguousarray(stretches[start : start + together].T)
         found, _, _ = _probabilities(model, steps)
-        found *= (np.arange(_STRETCH)[:, None] < left[start : start + together])[:, :, None]
-        np.add.at(sums, owner[start : start + together], found.sum(axis=0))
+        found *= (np.arange(_STRETCH)[:, None] < left[start : start + together])[:, None, :]
+        np.add.at(sums, owner[start : start + together], found.sum(axis=0).T)
     return sums / np.array([len(text) for text in texts])[:, None]
 
 

@@ -77,7 +77,7 @@ def _edge_rows(window: int):
     return lambda batches: merged(found(batches))
 
 
-def _cut_rows(window: int):
+def _cut_rows(window: int, keep_layout: bool):
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())
     ])
@@ -95,7 +95,8 @@ def _cut_rows(window: int):
                     kept += words[end : span["first"]]
                     end = max(end, span["last"] + window)
                 kept += words[end:]
-            out.add(doc_id, len(words), len(words) - len(kept), b" ".join(kept), size=len(text))
+            left = text if keep_layout and len(kept) == len(words) else b" ".join(kept)
+            out.add(doc_id, len(words), len(words) - len(kept), left, size=len(text))
             if out.full():
                 yield out.take()
         yield out.take()
@@ -112,9 +113,10 @@ def _paths(removed: DataFrame) -> DataFrame:
     return edges.select("doc_id", F.arrays_zip(starts.alias("first"), ends.alias("last")).alias("spans"))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the
-    words that stay, joined by single spaces.
+    words that stay, joined by single spaces; with ``keep_layout`` a text that loses
+    nothing is returned as it is.
 
     Words are separated by ASCII white space and compared as they are. A word goes if any
     run of ``window`` words covering it also starts earlier: in a document with a smaller
@@ -141,5 +143,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     return (
         texts.join(_paths(removed), "doc_id", "left")
         .select("doc_id", "text", (F.col("doc_id") != F.col("leader")).alias("again"), "spans")
-        .mapInArrow(_cut_rows(window), "doc_id long, n_words long, n_removed long, kept string")
+        .mapInArrow(_cut_rows(window, keep_layout), "doc_id long, n_words long, n_removed long, kept string")
     )

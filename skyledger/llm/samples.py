@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,20 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def labelled_sample(labelled: DataFrame, label: str, most: int) -> list[tuple[bytes, object]]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> list[tuple[bytes, object]]:
     """``(text, label)`` of at most ``most`` documents per label, always the same ones for
-    the same table: those whose hashed doc_id is smallest. Rows with a null doc_id, text or
-    label are left out. Only this sample reaches the driver."""
-    rows = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), F.col(label).alias("label")).dropna()
-    names = [r["label"] for r in rows.select("label").distinct().collect()]
-    order = (F.xxhash64("doc_id"), "doc_id")
-    return [
-        (bytes(r["text"]), name)
-        for name in sorted(names)
-        for r in rows.where(F.col("label") == name).orderBy(*order).limit(most).select("text").collect()
-    ]
+    the same tables: those whose hashed doc_id is smallest. ``labels`` has ``doc_id`` and
+    the label; nulls are left out. Only this sample reaches the driver."""
+    known = labels.select("doc_id", F.col(label).alias("label")).dropna()
+    names = sorted(r["label"] for r in known.select("label").distinct().collect())
+    chosen = [known.where(F.col("label") == n).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for n in names]
+    if not chosen:
+        return []
+    rows = (
+        docs.where("text is not null")
+        .select("doc_id", F.col("text").cast("binary").alias("text"))
+        .join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id")  # at most ``most`` ids per label
+        .collect()
+    )
+    rows.sort(key=lambda r: (r["label"], r["doc_id"], r["text"]))
+    return [(bytes(r["text"]), r["label"]) for r in rows]
