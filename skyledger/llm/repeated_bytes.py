@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.anchors import anchored_parts, shared_anchors
-from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_leaders
+from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
 
 ANCHOR_BYTES = 32
 _ABSENT = 0xFF  # never part of UTF-8
@@ -214,8 +214,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     next. Empty, null and short texts lose nothing. Since cuts fall between bytes, what
     stays need not be valid UTF-8. Rows that repeat a doc_id count as copies.
     """
-    texts = with_leaders(identified(docs))
-    first_copies = texts.where("doc_id = leader").select("doc_id", "text")
+    texts = with_copies(identified(docs))
+    first_copies = texts.where("not again").select("doc_id", "text")
     anchors = first_copies.mapInArrow(_anchor_rows(length), "anchor long, doc_id long")
     marked = first_copies.join(shared_anchors(anchors), "doc_id")
     matches = (

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.anchors import anchored_parts, run_hashes, shared_anchors
-from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_leaders
+from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
 
 ANCHOR_WORDS = 8
 
@@ -124,8 +124,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     earliest copy of a passage always stays whole. Empty, null and short texts lose
     nothing. Rows that repeat a doc_id count as one document.
     """
-    texts = with_leaders(identified(docs))
-    first_copies = texts.where("doc_id = leader").select("doc_id", "text")
+    texts = with_copies(identified(docs))
+    first_copies = texts.where("not again").select("doc_id", "text")
     anchors = first_copies.mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
     edges = first_copies.join(shared_anchors(anchors), "doc_id").mapInArrow(
         _edge_rows(window), "edge long, doc_id long, position int, later array<int>"
@@ -142,6 +142,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     )
     return (
         texts.join(_paths(removed), "doc_id", "left")
-        .select("doc_id", "text", (F.col("doc_id") != F.col("leader")).alias("again"), "spans")
+        .select("doc_id", "text", "again", "spans")
         .mapInArrow(_cut_rows(window, keep_layout), "doc_id long, n_words long, n_removed long, kept string")
     )

@@ -19,8 +19,8 @@ def identified(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     )
 
 
-def with_leaders(texts: DataFrame) -> DataFrame:
-    """Adds ``leader``, the smallest doc_id that holds exactly the same text, and
+def with_copies(texts: DataFrame) -> DataFrame:
+    """Adds ``again``, whether a row with a smaller doc_id holds exactly the same text, and
     ``copies``, the number of rows that hold it.
 
     Only digests are grouped, so a group of copies of any size costs one row per task.
@@ -30,7 +30,7 @@ def with_leaders(texts: DataFrame) -> DataFrame:
     digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("_digest"))
     groups = digests.groupBy("_digest").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("copies"))
     leaders = digests.join(groups, "_digest").groupBy("doc_id").agg(
-        F.min("leader").alias("leader"), F.max("copies").alias("copies")
+        (F.min("leader") < F.col("doc_id")).alias("again"), F.max("copies").alias("copies")
     )
     return texts.join(leaders, "doc_id")
 
