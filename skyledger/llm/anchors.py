@@ -64,6 +64,13 @@ def anchored_parts(units: np.ndarray, length: int, gram: int) -> Iterator[tuple[
         yield start, at, grams
 
 
+def at_most_twice(anchors: np.ndarray) -> np.ndarray:
+    """A document's anchors, each once or twice: two tell that one is repeated, so a line
+    that fills a document costs no more than that."""
+    values, counts = np.unique(anchors, return_counts=True)
+    return np.repeat(values, np.minimum(counts, 2))
+
+
 def shared_anchors(anchors: DataFrame) -> DataFrame:
     """From one row (``anchor``, ``doc_id``) per anchor: for each document, the anchors
     that occur more than once anywhere (``shared``).

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.anchors import anchored_parts, shared_anchors
+from skyledger.llm.anchors import anchored_parts, at_most_twice, shared_anchors
 from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
 
 ANCHOR_BYTES = 32
@@ -39,7 +39,7 @@ def _anchor_rows(length: int):
         for doc_id, text in byte_rows(batches, "doc_id", "text"):
             if len(text) >= length:
                 for _, at, grams in anchored_parts(_units(text), length, min(ANCHOR_BYTES, length)):
-                    anchors = grams[np.unique(at)].view(np.int64)
+                    anchors = at_most_twice(grams[np.unique(at)]).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors), pa.array(np.full(len(anchors), doc_id))], schema=schema
                     )

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.anchors import anchored_parts, run_hashes, shared_anchors
+from skyledger.llm.anchors import anchored_parts, at_most_twice, run_hashes, shared_anchors
 from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
 
 ANCHOR_WORDS = 8
@@ -40,7 +40,7 @@ def _anchor_rows(window: int):
             words = text.split()
             if len(words) >= window:
                 for _, at, grams in anchored_parts(_word_hashes(words), window, min(ANCHOR_WORDS, window)):
-                    anchors = grams[np.unique(at)].view(np.int64)
+                    anchors = at_most_twice(grams[np.unique(at)]).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors), pa.array(np.full(len(anchors), doc_id))], schema=schema
                     )
