@@ -3,7 +3,9 @@
 ``row_number()`` over an unpartitioned window moves every row into one task. Here rows
 are range-partitioned and sorted by the ordering columns, numbered by their position in
 the partition, and shifted by the row counts of the partitions before them; only one
-count per partition is combined, so each task holds one partition's rows.
+count per partition is combined, so each task holds one partition's rows. The numbered
+rows are written once and read for both steps: two separate shuffles could cut the
+partitions differently, and rows would be lost.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.quantiles import partition_position
+from skyledger.session import run_folder
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_number") -> DataFrame:
@@ -22,6 +25,9 @@ def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_num
         .sortWithinPartitions(*order_cols)
         .withColumns({"_pid": F.spark_partition_id(), "_pos": partition_position()})
     )
+    path = run_folder(df.sparkSession, "ranks")
+    ranged.write.parquet(path)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(path)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_pid",

@@ -15,6 +15,8 @@ one row per year.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,7 +54,8 @@ def month_regimes(evaluable: DataFrame, cfg: RegimeConfig = RegimeConfig()) -> D
     """Assign every evaluable month with all regime features to one of ``k`` regimes.
 
     Columns: the month keys, ``regime`` (0..k-1) and ``distance`` (Euclidean distance to
-    the regime centre in standardised units). Months missing a feature are left out.
+    the regime centre in standardised units). Months missing a feature belong to no
+    regime: both are null.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
@@ -60,7 +63,8 @@ def month_regimes(evaluable: DataFrame, cfg: RegimeConfig = RegimeConfig()) -> D
     from pyspark.ml.functions import vector_to_array
 
     feats = [f for f in cfg.features if f in evaluable.columns]
-    rows = evaluable.select(*KEYS, *[F.col(f).cast("double").alias(f) for f in feats]).dropna(subset=feats)
+    months = evaluable.select(*KEYS, *[F.col(f).cast("double").alias(f) for f in feats])
+    rows = months.dropna(subset=feats)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
@@ -74,7 +78,11 @@ def month_regimes(evaluable: DataFrame, cfg: RegimeConfig = RegimeConfig()) -> D
     sq = F.aggregate(
         F.zip_with(F.col("_xa"), centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
     )
-    return scored.select(*KEYS, F.col("regime").cast("int").alias("regime"), F.sqrt(sq).alias("distance"))
+    placed = scored.select(*KEYS, F.col("regime").cast("int").alias("regime"), F.sqrt(sq).alias("distance"))
+    incomplete = months.where(reduce(or_, [F.col(f).isNull() for f in feats]))
+    return placed.union(
+        incomplete.select(*KEYS, F.lit(None).cast("int").alias("regime"), F.lit(None).cast("double").alias("distance"))
+    )
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ _fallback_factory = None
 
 def set_checkpoint_fallback(factory) -> None:
     """Register a function returning a folder to use when the session names no
-    checkpoint folder (local runs and tests). Clusters should set
+    checkpoint folder. It is used with a local master only; clusters must set
     ``spark.checkpoint.dir`` instead."""
     global _fallback_factory
     _fallback_factory = factory
@@ -29,7 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Also makes sure ``DataFrame.checkpoint()`` writes there."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and _fallback_factory is not None:
+    local = spark.sparkContext.master == "local" or spark.sparkContext.master.startswith("local[")
+    if not root and local and _fallback_factory is not None:
         root = ensure_checkpoint_dir(spark, _fallback_factory())
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")

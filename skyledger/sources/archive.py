@@ -21,22 +21,18 @@ ARCHIVE_COLUMNS = ["entry_id", "source_file", "entry_key", "entry_json", "landed
 def _checked_records(entry_json: Column, entry_id: Column) -> Column:
     """Parse an entry as a list of variants; stop the job on text that is not JSON.
 
-    A list parses directly. Only entries that do not (notes, corrupt text) or that may
-    carry trailing text are parsed a second time, wrapped in an object, to tell valid
-    JSON of another kind (skipped) from invalid text (an error).
+    The text is parsed inside a list, so that anything after its first value shows: a
+    second value makes the outer list longer, other trailing text makes it invalid. Only
+    entries that hold no list are parsed again, to tell valid JSON of another kind
+    (skipped) from invalid text (an error).
     """
-    records = F.from_json(entry_json, "array<variant>")
-    wrapped = F.from_json(
-        F.concat(F.lit('{"v":'), entry_json, F.lit("}")),
-        "struct<v:string,_corrupt_record:string>",
-        {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"},
-    )
-    needs_check = records.isNull() | ~F.rtrim(entry_json).endswith("]")
-    corrupt = needs_check & wrapped.getField("_corrupt_record").isNotNull()
+    wrapped = F.concat(F.lit("["), entry_json, F.lit("]"))
+    lists = F.from_json(wrapped, "array<array<variant>>")
+    held = F.when(lists.isNull() | F.get(lists, F.lit(0)).isNull(), F.size(F.from_json(wrapped, "array<variant>"))).otherwise(F.size(lists))
     return F.when(
-        corrupt,
+        entry_json.isNotNull() & ((held != 1) | held.isNull()),
         F.raise_error(F.concat(F.lit("archive entry is not valid JSON: entry_id="), entry_id.cast("string"))),
-    ).otherwise(records)
+    ).otherwise(F.get(lists, F.lit(0)))
 
 
 def archive_records(archive: DataFrame) -> DataFrame:
@@ -44,8 +40,10 @@ def archive_records(archive: DataFrame) -> DataFrame:
 
     Columns: ``entry_id, source_file, record_index`` (0-based position in the list),
     ``element`` (the element as a variant) and ``rec`` (the element as a
-    ``map<string,variant>``, null when the element is not an object).
+    ``map<string,variant>``, null when the element is not an object). Of a key that a
+    record repeats, the last value counts; the session is set to allow that.
     """
+    archive.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     exploded = archive.select(
         "entry_id",
         "source_file",
@@ -102,8 +100,8 @@ def read_archive_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
     archive entries table: ``entry_id, source_file, entry_key, entry_json, landed_at``.
 
     Each file is one task's input (whole-text read), so the layout scales with the
-    number of stations. Entry ids are global ranks of (file, position in the file), so
-    they rise with the position inside a file. ``landed_at`` is the file's modification
+    number of stations. An entry id is its file's rank by name and its position in the
+    file; only file names are ranked, never the text. ``landed_at`` is the file's modification
     time. A file that is not a JSON object stops the job. Non-finite numbers inside the
     records are carried as the strings ``"NaN"``/``"Infinity"``, which the typing steps
     treat as missing, as they treat the bare tokens.
@@ -111,6 +109,7 @@ def read_archive_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
     from skyledger.functions.ranking import global_row_number
     from skyledger.sources.payloads import percent_decode
 
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     files = (
         spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
         .text(folder, wholetext=True)
@@ -132,5 +131,8 @@ def read_archive_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
         F.col("_entry.key").alias("entry_key"),
         F.to_json(F.col("_entry.value")).alias("entry_json"),
     )
-    ranked = global_row_number(exploded, ["source_file", "_pos"], "entry_id")
-    return ranked.select(F.col("entry_id").cast("bigint"), "source_file", "entry_key", "entry_json", "landed_at")
+    ranks = global_row_number(files.select("source_file").distinct(), ["source_file"], "_file")
+    entry_id = F.shiftleft(F.col("_file"), 32) + F.col("_pos")
+    return exploded.join(ranks, "source_file").select(
+        entry_id.alias("entry_id"), "source_file", "entry_key", "entry_json", "landed_at"
+    )

@@ -45,8 +45,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     """One row per data line (non-empty line after the header) of every payload row,
     with its cells keyed by the header names (``fields``) and its 1-based number among
     the payload's data lines (``line_index``)."""
-    first_comma = F.instr(F.col("href"), ",")
-    body = F.when(first_comma > 0, F.substring(F.col("href"), first_comma + 1, 1 << 30))
+    body = F.get(F.split("href", ",", 2), F.lit(1))
     decoded = payloads.select(
         "payload_id", "station", "year", "month",
         F.split(percent_decode(body), "\n").alias("_lines"),
@@ -54,7 +53,7 @@ def decode_payloads(payloads: DataFrame) -> DataFrame:
     lines = decoded.select(
         "payload_id", "station", "year", "month",
         F.split(F.col("_lines")[0], ";").alias("_header"),
-        F.posexplode(F.filter(F.slice("_lines", 2, 1 << 30), lambda x: F.length(x) > 0)).alias("_pos", "_line"),
+        F.posexplode(F.filter("_lines", lambda x, i: (i > 0) & (F.length(x) > 0))).alias("_pos", "_line"),
     )
     cells = F.split(F.col("_line"), ";")
     indexed = F.transform(

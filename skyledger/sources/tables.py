@@ -36,16 +36,3 @@ def write_table(
     rows = int(obs.get.get("rows", 0))
     log.info("wrote %d rows of %s to %s", rows, what, path)
     return rows
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Row-heavy parsing (archive entries are whole station-years of JSON) otherwise runs in
-    as many tasks as the input has splits; on a cluster reading many files this is a
-    no-op, because the input already has more splits than cores.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

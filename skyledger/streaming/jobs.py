@@ -23,7 +23,7 @@ from skyledger.operators.daily import build_daily
 from skyledger.operators.monthly import build_monthly, nest_monthly
 from skyledger.schema import DAILY_COLUMNS, DAILY_SCHEMA, MEASURES, monthly_flat_columns
 from skyledger.sources.archive import archive_records
-from skyledger.sources.payloads import new_archive_entries
+from skyledger.sources.payloads import new_archive_entries, station_slug
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,12 @@ BATCH_COLUMN = "_batch"
 STORED_DAILY_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
+def _landing(source_dir: str, glob: str | None) -> str:
+    """The path a stream watches. The pattern is part of it, so that it matches a table
+    stored as one file as well as a folder of part files."""
+    return f"{source_dir.rstrip('/')}/{glob}" if glob else source_dir
+
+
 def _run(
     spark: SparkSession,
     source_dir: str,
@@ -44,11 +50,9 @@ def _run(
     available_now: bool = True,
 ):
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(source_dir).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = reader.parquet(_landing(source_dir, glob)).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if available_now:
@@ -174,7 +178,7 @@ def stream_payload_merge(
     """Merge fetched payloads into the archive as they arrive.
 
     Received payload rows are kept per year and batch; after each batch, the entries of
-    every station-year it touches are rebuilt from all payloads received for it (only the
+    every file and year it touches are rebuilt from all payloads received for it (only the
     touched years' partitions are read; the year list is bounded by the calendar) and
     replace that entry partition in the additions folder. Years the archive held before the
     stream are never written, so stored years stay unchanged; a payload row that arrives
@@ -186,10 +190,12 @@ def stream_payload_merge(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, received_dir, batch_id, partition_by=("year",))
-        touched = batch.select("station", "year").distinct()
+        slug = station_slug(F.col("station")).alias("slug")
+        touched = batch.select(slug, "year").distinct()
         years = [r["year"] for r in touched.select("year").distinct().collect()]
         received = spark.read.schema(PAYLOAD_STREAM_SCHEMA + ", _batch bigint").parquet(received_dir)
-        relevant = received.where(F.col("year").isin(years)).join(touched, ["station", "year"], "left_semi")
+        relevant = received.where(F.col("year").isin(years)).withColumn("slug", slug)
+        relevant = relevant.join(touched, ["slug", "year"], "left_semi").drop("slug")
         entries = new_archive_entries(relevant, archive)
         (
             entries.select("slug", "entry_key", "station", "year", "source_file", "entry_json", "n_records", "landed_at")
@@ -228,12 +234,10 @@ def stream_station_quality_counters(
     log_dir = f"{root}/day_counters"
     nulls = sum((F.col(m).isNull().cast("int") for m in MEASURES), F.lit(0))
     reader = spark.readStream.schema(DAILY_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     per_day = (
-        reader.parquet(source_dir)
+        reader.parquet(_landing(source_dir, glob))
         .groupBy("station_name", "date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
