@@ -77,15 +77,17 @@ def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
         [(name, text) for name, texts in templates.items() for text in texts], "licence string, template string"
     ).select("licence", _bigrams(F.col("template")).alias("template"))
     m = F.size("template")
+    # As large as the templates given, whatever the corpus.
     by_size = known.select(
         "licence", "template",
         F.explode(F.sequence(F.ceil(m * (least / (2 - least)) - 1e-9), F.floor(m * ((2 - least) / least) + 1e-9))).alias("size"),
     )
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n\s*"), lambda p: F.contains(p, F.lit("\n")))
-    passages = identified(docs).select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("passage"))
-    sized = passages.select("doc_id", _bigrams(F.col("passage")).alias("pairs"))
+    passages = F.concat(F.split("text", "\n"), paragraphs)
+    # Bigrams are made before the rows are spread, so that later steps read them as they are.
+    sized = identified(docs).select("doc_id", F.explode(F.transform(passages, _bigrams)).alias("pairs"))
     shared = F.size(F.array_intersect("pairs", "template"))
-    scored = sized.withColumn("size", F.size("pairs").cast("long")).where("size > 0").join(by_size, "size").select(
+    scored = sized.withColumn("size", F.size("pairs").cast("long")).join(F.broadcast(by_size), "size").select(
         "doc_id", "licence", (2 * shared / (F.size("pairs") + F.size("template"))).alias("dice")
     )
     return (
