@@ -4,11 +4,15 @@ Every line and every paragraph of a text is normalised (lower case, letters, dig
 dots inside numbers only) and compared with licence templates. Two sets of sizes a and b
 cannot reach a coefficient t unless b lies between a t / (2 - t) and a (2 - t) / t, so each
 template is listed under the sizes that can reach it and joined on the size: other texts
-never meet it. Built from Spark's own functions alone.
+never meet it. The same bound says how many of a template's bigrams a match must hold, and
+so names a few of its words of which every match has one; passages without any of them are
+left out before bigrams are made. Built from Spark's own functions alone.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,37 +59,68 @@ TEMPLATES = {
 }
 
 
-def _bigrams(text: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words after normalisation."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?!\p{N}))+", " "))
-    words = F.split(plain, " ")
+def _plain(text: Column) -> Column:
+    """Lower-cased words, one space apart, in the lines they stand in."""
+    return F.regexp_replace(F.lower(text), r"(?:[^\p{L}\p{N}.\n]|\.(?!\p{N}))+", " ")
+
+
+def _words(line: Column) -> Column:
+    return F.split(F.trim(line), " ")
+
+
+def _bigrams(words: Column) -> Column:
+    """Hashes of the distinct pairs of neighbouring words."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
     pairs = F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.xxhash64(a, b))
     return F.array_distinct(pairs)
 
 
+def telling_words(template: list[str], least: float) -> set[str]:
+    """Words of which every text reaching ``least`` with the template holds at least one.
+
+    Such a text shares at least m t / (2 - t) of the template's m bigrams. Words are taken,
+    longest first, until fewer bigrams than that are free of them.
+    """
+    free = set(zip(template, template[1:]))
+    needed = math.ceil(len(free) * least / (2 - least) - 1e-9)
+    taken: set[str] = set()
+    for word in sorted(set(template), key=lambda w: (-len(w), w)):
+        if len(free) < needed:
+            break
+        taken.add(word)
+        free = {pair for pair in free if word not in pair}
+    return taken
+
+
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """One row per document and licence found in it: ``doc_id``, ``licence``, ``dice`` (the
     best coefficient, at least ``least``) and ``passages``, how many lines or paragraphs
     reach it.
 
-    A paragraph is what stands between blank lines; one of a single line counts once.
-    Null and empty texts, and passages of one word, match nothing.
+    A paragraph is what stands between lines without a letter or digit; one of a single
+    line counts once. Null and empty texts, and passages of one word, match nothing.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(
+    worded = spark.createDataFrame(
         [(name, text) for name, texts in templates.items() for text in texts], "licence string, template string"
-    ).select("licence", _bigrams(F.col("template")).alias("template"))
+    ).select("licence", _words(_plain(F.translate("template", "\n", " "))).alias("words"))
+    # As many rows as templates are given, whatever the corpus.
+    telling = sorted(set().union(*(telling_words(r["words"], least) for r in worded.collect())))
+    known = worded.select("licence", _bigrams(F.col("words")).alias("template"))
     m = F.size("template")
-    # As large as the templates given, whatever the corpus.
     by_size = known.select(
         "licence", "template",
         F.explode(F.sequence(F.ceil(m * (least / (2 - least)) - 1e-9), F.floor(m * ((2 - least) / least) + 1e-9))).alias("size"),
     )
-    paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n\s*"), lambda p: F.contains(p, F.lit("\n")))
-    passages = F.concat(F.split("text", "\n"), paragraphs)
-    # Bigrams are made before the rows are spread, so that later steps read them as they are.
-    sized = identified(docs).select("doc_id", F.explode(F.transform(passages, _bigrams)).alias("pairs"))
+    plain = identified(docs).select("doc_id", _plain(F.col("text")).alias("text"))
+    paragraphs = F.filter(F.split(F.trim("text"), r"\n *\n\s*"), lambda p: F.contains(p, F.lit("\n")))
+    joined = F.transform(paragraphs, lambda p: F.regexp_replace(F.trim(p), r"\s+", " "))
+    passages = plain.select("doc_id", F.explode(F.concat(F.split("text", "\n"), joined)).alias("passage"))
+    candidates = passages.select("doc_id", _words(F.col("passage")).alias("words")).where(
+        F.arrays_overlap("words", F.array(*map(F.lit, telling)).cast("array<string>"))
+    )
+    # A generator keeps later steps from making the bigrams again.
+    sized = candidates.select("doc_id", F.explode(F.array(_bigrams(F.col("words")))).alias("pairs"))
     shared = F.size(F.array_intersect("pairs", "template"))
     scored = sized.withColumn("size", F.size("pairs").cast("long")).join(F.broadcast(by_size), "size").select(
         "doc_id", "licence", (2 * shared / (F.size("pairs") + F.size("template"))).alias("dice")
