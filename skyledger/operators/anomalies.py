@@ -129,6 +129,11 @@ def robust_columns(evaluable: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -
             for f in feats
         }
     )
+    return _with_zscores(df, feats, cfg)
+
+
+def _with_zscores(df: DataFrame, feats: list[str], cfg: AnomalyConfig) -> DataFrame:
+    """Adds ``f__z`` and ``f__zc`` (clipped) from each feature's ``f__median`` and ``f__mad``."""
     df = df.withColumns({f"{f}__z": (F.col(f) - F.col(f"{f}__median")) / F.col(f"{f}__mad") for f in feats})
     cap = F.lit(cfg.z_cap)
     return df.withColumns(
@@ -139,23 +144,13 @@ def robust_columns(evaluable: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -
     )
 
 
-def score_columns(robust: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> DataFrame:
-    """Adds ``n_features_used``, ``anomaly_score``, ``threshold_p99``, ``is_anomaly`` and
-    the ranked ``top_features`` array."""
+def _with_scores(robust: DataFrame, cfg: AnomalyConfig) -> DataFrame:
+    """Adds ``n_features_used``, ``anomaly_score`` and the ranked ``top_features`` array."""
     feats = [f for f, _ in present_features(robust, cfg)]
     zc = F.filter(F.array(*[F.col(f"{f}__zc") for f in feats]), lambda x: x.isNotNull())
     used = F.size(zc)
     score = F.when(used > 0, F.aggregate(zc, F.lit(0.0), lambda acc, x: acc + F.abs(x)) / used)
     df = robust.withColumns({"n_features_used": used.cast("bigint"), "anomaly_score": score})
-    df = df.withColumn(
-        "threshold_p99", F.percentile(F.col("anomaly_score"), F.lit(cfg.quantile)).over(_baseline_window(cfg))
-    )
-    df = df.withColumn(
-        "is_anomaly",
-        F.coalesce(
-            F.round("anomaly_score", TIE_DECIMALS) >= F.round("threshold_p99", TIE_DECIMALS), F.lit(False)
-        ),
-    )
 
     candidates = F.array(*[
         F.struct(
@@ -181,6 +176,21 @@ def score_columns(robust: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> Da
     return df.withColumn("top_features", top)
 
 
+def score_columns(robust: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> DataFrame:
+    """Adds ``n_features_used``, ``anomaly_score``, ``threshold_p99``, ``is_anomaly`` and
+    the ranked ``top_features`` array."""
+    df = _with_scores(robust, cfg)
+    df = df.withColumn(
+        "threshold_p99", F.percentile(F.col("anomaly_score"), F.lit(cfg.quantile)).over(_baseline_window(cfg))
+    )
+    return df.withColumn(
+        "is_anomaly",
+        F.coalesce(
+            F.round("anomaly_score", TIE_DECIMALS) >= F.round("threshold_p99", TIE_DECIMALS), F.lit(False)
+        ),
+    )
+
+
 def top_features_json(top: Column) -> Column:
     """The ranked features as JSON text: a list of ``[feature, abs_z, z, raw]`` lists."""
     def one(x: Column) -> Column:
@@ -279,3 +289,26 @@ def describe_scores(scored: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) ->
             "max",
         )
     )
+
+
+def fit_baseline(monthly: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> DataFrame:
+    """What later months are measured with: one row per station with the median and MAD of
+    every feature, ``threshold_p99`` and ``baseline_months``, the months behind them."""
+    feats = [f for f, _ in present_features(monthly, cfg)]
+    kept = [f"{f}__{part}" for f in feats for part in ("median", "mad")] + ["threshold_p99"]
+    return scored_months(monthly, cfg).groupBy(*cfg.baseline_by).agg(
+        *[F.any_value(c).alias(c) for c in kept], F.count(F.lit(1)).alias("baseline_months")
+    )
+
+
+def score_against(monthly: DataFrame, baseline: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> DataFrame:
+    """Evaluable months scored against a stored ``fit_baseline``, which they do not change.
+    Stations that it lacks have no score and are never flagged."""
+    feats = [f for f, _ in present_features(monthly, cfg)]
+    known = gate_months(monthly, cfg).where("is_evaluable").join(baseline, list(cfg.baseline_by), "left")
+    scored = _with_scores(_with_zscores(known, feats, cfg), cfg)
+    return scored.select(
+        *KEYS, F.coalesce("baseline_months", F.lit(0)).cast("bigint").alias("baseline_months"), "n_features_used",
+        "anomaly_score", "threshold_p99",
+        F.coalesce(F.col("anomaly_score") >= F.col("threshold_p99"), F.lit(False)).alias("is_anomaly"), "top_features",
+    )

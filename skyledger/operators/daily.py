@@ -144,6 +144,22 @@ def build_daily(records: DataFrame, rules: DailyRules = DailyRules()) -> DataFra
     return validate_daily_rows(records, rules).select(*DAILY_COLUMNS)
 
 
+def relaxed_bound_gain(
+    records: DataFrame, measure: str, bounds: tuple, rules: DailyRules = DailyRules()
+) -> DataFrame:
+    """Per station, what other ``bounds`` of one measure would add to the daily table:
+    ``n_rows`` today and ``n_rows_relaxed``, ``n_days_regained`` (dates without a row today)
+    and the measure's ``lowest`` reading. The bounds must include today's."""
+    relaxed = DailyRules({**rules.bounds, measure: bounds}, rules.min_year)
+    days = validate_daily_rows(records, relaxed).groupBy(*DAILY_KEY).agg(
+        F.count_if(_passes(rules)).alias("today"), F.count(F.lit(1)).alias("relaxed"), F.min(measure).alias("lowest")
+    )
+    return days.groupBy("station_name").agg(
+        F.sum("today").alias("n_rows"), F.sum("relaxed").alias("n_rows_relaxed"),
+        F.count_if(F.col("today") == 0).alias("n_days_regained"), F.min("lowest").alias("lowest"),
+    )
+
+
 def record_reasons(records: DataFrame, rules: DailyRules = DailyRules()) -> DataFrame:
     """Every record with the list of rules it breaks (empty when it passes)."""
     return typed_records(records).select(*RECORD_ID, failed_rules(rules).alias("reasons"))

@@ -6,7 +6,7 @@ so each shuffles one small partial result per group and map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -65,3 +65,25 @@ def approx_station_thresholds(scored: DataFrame, quantile: float = 0.99, accurac
     return scored.groupBy("station_name").agg(
         F.percentile_approx("anomaly_score", quantile, accuracy).alias("threshold_p99")
     )
+
+
+def regional_series(
+    evaluable: DataFrame, feature: str, first_year: int = 1991, last_year: int = 2020, min_years: int = 10
+) -> DataFrame:
+    """One row per month: how far the region's stations were from their own normals.
+
+    A station's normal is its mean for the calendar month over ``first_year`` to
+    ``last_year``, from at least ``min_years`` rows. Departures from it, unlike the values,
+    do not shift when a warm or cold station opens or closes.
+    """
+    value = F.col(feature).cast("double")
+    base = F.when(F.col("year").between(first_year, last_year), value)
+    same_month = Window.partitionBy("station_name", "month")
+    departures = evaluable.where(value.isNotNull()).select(
+        "year", "month",
+        F.when(F.count(base).over(same_month) >= min_years, value - F.avg(base).over(same_month)).alias("_d"),
+    )
+    return departures.where(F.col("_d").isNotNull()).groupBy("year", "month").agg(
+        F.count("_d").alias("n_stations"), F.avg("_d").alias("mean_departure"),
+        F.min("_d").alias("lowest_departure"), F.max("_d").alias("highest_departure"),
+    )

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators import anomalies as A
+from skyledger.operators import extremes as E
 from skyledger.operators import monthly as M
 from skyledger.operators import quality as Q
 from skyledger.operators import regimes as R
@@ -16,7 +17,7 @@ from skyledger.operators import trends as T
 from skyledger.plans.jobs import anomaly_job, check_daily_invariants, monthly_job
 from skyledger.schema import DAILY_COLUMNS, KEYS
 from skyledger.session import run_folder, table_path
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import read_table, write_table
 
 
 def daily_obs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,6 +171,21 @@ def trends(spark, tables_dir, feature: str = "temperature_mean_mean"):
     return T.long_term_trend(_gated(spark, tables_dir).where("is_evaluable"), feature)
 
 
+def regional_series(spark, tables_dir, feature: str = "temperature_mean_mean"):
+    """The region's monthly departures from normal."""
+    return T.regional_series(_gated(spark, tables_dir).where("is_evaluable"), feature)
+
+
+def new_month_scores(spark, tables_dir):
+    """Each station's latest year, scored against a baseline fitted to the years before it.
+    The baseline is written first and scores come from the stored values."""
+    latest = F.max("year").over(Window.partitionBy("station_name"))
+    monthly = month_summaries(spark, tables_dir).withColumn("_latest", latest)
+    path = run_folder(spark, "baseline")
+    write_table(A.fit_baseline(monthly.where("year < _latest").drop("_latest")), path, what="baseline")
+    return A.score_against(monthly.where("year = _latest").drop("_latest"), spark.read.parquet(path))
+
+
 def regimes(spark, tables_dir):
     """Evaluable months grouped into recurring weather regimes (k-means on standardised
     monthly features)."""
@@ -181,6 +197,20 @@ def drift(spark, tables_dir):
     return R.climate_drift(_gated(spark, tables_dir).where("is_evaluable"))
 
 
+# Extremes of the daily table.
+
+def climate_indices(spark, tables_dir):
+    return E.annual_climate_indices(daily_obs(spark, tables_dir))
+
+
+def stuck_sensors(spark, tables_dir, min_days: int = 5):
+    return E.stuck_sensor_runs(daily_obs(spark, tables_dir), min_days)
+
+
+def heat_and_cold_spells(spark, tables_dir):
+    return E.temperature_spells(daily_obs(spark, tables_dir))
+
+
 # Quality reports and approximate summaries of the daily table.
 
 def missingness_by_year(spark, tables_dir):

@@ -13,6 +13,7 @@ from skyledger.operators import daily as D
 from skyledger.operators.anomalies import AnomalyConfig
 from skyledger.operators.monthly import nest_monthly
 from skyledger.plans.jobs import anomaly_job, daily_job, monthly_job
+from skyledger.schema import MEASURE_BOUNDS
 from skyledger.session import run_folder, table_path
 from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records, flatten_archive, read_archive_files
 from skyledger.sources.tables import read_table
@@ -86,6 +87,13 @@ def daily_table_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFra
     return daily_job(spark, archive(spark, tables_dir), run_folder(spark, "daily"), with_quarantine=True)
 
 
+def pressure_bound_review(spark: SparkSession, tables_dir: str, lowest: float = 750.0) -> DataFrame:
+    """Per station, the rows and days that a lower pressure bound would bring back: high
+    stations often measure less than the present bound allows."""
+    gain = D.relaxed_bound_gain(records(spark, tables_dir), "pressure_mean", (lowest, MEASURE_BOUNDS["pressure_mean"][1]))
+    return gain.withColumnRenamed("lowest", "lowest_pressure")
+
+
 def archive_monthly_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily build then monthly build; returns the monthly table with one struct per measure."""
     daily = daily_table(spark, tables_dir)

@@ -9,7 +9,7 @@ that repeat per measure or feature are spelled out from the schema lists.
 
 from __future__ import annotations
 
-from skyledger.schema import CORE_FEATURES, MEASURES, SPREAD_MEASURES
+from skyledger.schema import CORE_FEATURES, MEASURES, SIMILARITY_VARIABLES, SPREAD_MEASURES
 
 _K = "station_name, year, month"
 
@@ -337,6 +337,108 @@ JOIN months c ON c.station_name = t.station_name AND c.covered
 WHERE NOT (c.year = t.year AND c.month = t.month)
 """
 
+
+ANNUAL_CLIMATE_INDICES_SQL = """
+WITH days AS (
+    SELECT station_name, date, year(date) AS year, max(temperature_min) AS lo, max(temperature_max) AS hi,
+           max(precipitation) AS rain
+    FROM daily_obs GROUP BY station_name, date
+), fives AS (
+    SELECT a.station_name, a.year, max(a.rain + b.rain + c.rain + d.rain + e.rain) AS five
+    FROM days a JOIN days b ON b.station_name = a.station_name AND b.year = a.year AND b.date = a.date + 1
+    JOIN days c ON c.station_name = a.station_name AND c.year = a.year AND c.date = a.date + 2
+    JOIN days d ON d.station_name = a.station_name AND d.year = a.year AND d.date = a.date + 3
+    JOIN days e ON e.station_name = a.station_name AND e.year = a.year AND e.date = a.date + 4
+    GROUP BY a.station_name, a.year
+), spells AS (
+    SELECT station_name, year, wet, count(*) AS n FROM (
+        SELECT station_name, year, rain >= 1 AS wet,
+               date - CAST(row_number() OVER (PARTITION BY station_name, year, rain >= 1 ORDER BY date) AS INTEGER) AS run
+        FROM days WHERE rain IS NOT NULL
+    ) GROUP BY station_name, year, wet, run
+), longest AS (
+    SELECT station_name, year, max(n) FILTER (WHERE NOT wet) AS dry, max(n) FILTER (WHERE wet) AS wet
+    FROM spells GROUP BY station_name, year
+)
+SELECT station_name, year, count(*) AS n_days,
+       count(*) FILTER (WHERE lo IS NOT NULL AND hi IS NOT NULL) AS n_temperature_days, count(rain) AS n_rain_days,
+       count(*) FILTER (WHERE lo < 0) AS frost_days, count(*) FILTER (WHERE hi < 0) AS ice_days,
+       count(*) FILTER (WHERE hi > 25) AS summer_days, count(*) FILTER (WHERE lo > 20) AS tropical_nights,
+       count(*) FILTER (WHERE rain >= 20) AS heavy_rain_days, max(rain) AS max_1day_rain,
+       any_value(five) AS max_5day_rain, coalesce(any_value(dry), 0) AS longest_dry_spell,
+       coalesce(any_value(longest.wet), 0) AS longest_wet_spell
+FROM days LEFT JOIN fives USING (station_name, year) LEFT JOIN longest USING (station_name, year)
+GROUP BY station_name, year
+"""
+
+STUCK_SENSOR_RUNS_SQL = (
+    "WITH readings AS ("
+    + " UNION ALL ".join(
+        f"SELECT station_name, date, '{m}' AS measure, CAST(any_value({m}) AS DOUBLE) AS value FROM daily_obs "
+        f"GROUP BY station_name, date HAVING count(DISTINCT {m}) = 1"
+        for m in MEASURES if m != "precipitation"
+    )
+    + """), changes AS (
+    SELECT *, coalesce(lag(value) OVER w = value AND lag(date) OVER w = date - 1, false) AS goes_on
+    FROM readings WINDOW w AS (PARTITION BY station_name, measure ORDER BY date)
+), runs AS (
+    SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY station_name, measure ORDER BY date) AS run
+    FROM changes
+)
+SELECT station_name, measure, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days, any_value(value) AS value
+FROM runs GROUP BY station_name, measure, run HAVING count(*) >= 5
+"""
+)
+
+TEMPERATURE_SPELLS_SQL = """
+WITH days AS (
+    SELECT station_name, date, 'warm' AS kind, max(temperature_max) AS value FROM daily_obs GROUP BY station_name, date
+    UNION ALL
+    SELECT station_name, date, 'cold', min(temperature_min) FROM daily_obs GROUP BY station_name, date
+), numbered AS (
+    SELECT *, dayofyear(make_date(2023, month(date), CASE WHEN month(date) = 2 THEN least(day(date), 28) ELSE day(date) END)) AS n
+    FROM days WHERE value IS NOT NULL
+), shares AS (
+    SELECT a.station_name, a.kind, a.date, any_value(a.value) AS value, count(*) AS among,
+           count(*) FILTER (WHERE CASE a.kind WHEN 'warm' THEN b.value < a.value ELSE b.value > a.value END) AS milder
+    FROM numbered a JOIN numbered b ON a.station_name = b.station_name AND a.kind = b.kind
+     AND least(abs(a.n - b.n), 365 - abs(a.n - b.n)) <= 15
+    GROUP BY a.station_name, a.kind, a.date
+), runs AS (
+    SELECT *, date - CAST(row_number() OVER (PARTITION BY station_name, kind ORDER BY date) AS INTEGER) AS run
+    FROM shares WHERE 10 * milder >= 9 * among
+)
+SELECT station_name, kind, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days,
+       CASE kind WHEN 'warm' THEN max(value) ELSE min(value) END AS extreme_value
+FROM runs GROUP BY station_name, kind, run HAVING count(*) >= 3
+"""
+
+SEARCHABLE_MONTHS_SQL = f"""
+WITH months AS (
+    SELECT {_K}, {" AND ".join(f"count({m}) >= 20" for m in MEASURES)} AS target,
+           {" AND ".join(f"count({m}) / count(*) >= 0.8" for m in MEASURES)}
+           AND ({" OR ".join(f"count({v}) >= 10" for v in SIMILARITY_VARIABLES)}) AS candidate
+    FROM daily_obs GROUP BY {_K}
+), counted AS (
+    SELECT {_K}, (SELECT count(*) FROM months o WHERE o.candidate AND o.station_name = m.station_name
+                  AND (o.year <> m.year OR o.month <> m.month)) AS n_candidates
+    FROM months m WHERE target
+)
+SELECT *, row_number() OVER (ORDER BY n_candidates DESC, year DESC, month DESC, station_name) = 1 AS is_default FROM counted
+"""
+
+
+REGIONAL_CLIMATE_SERIES_SQL = f"""
+WITH {_GATED},
+normals AS (SELECT station_name, month, avg(temperature_mean_mean) AS normal FROM gated
+            WHERE gate_reason = 'OK' AND year BETWEEN 1991 AND 2020
+            GROUP BY station_name, month HAVING count(temperature_mean_mean) >= 10)
+SELECT year, month, count(*) AS n_stations, avg(temperature_mean_mean - normal) AS mean_departure,
+       min(temperature_mean_mean - normal) AS lowest_departure, max(temperature_mean_mean - normal) AS highest_departure
+FROM gated JOIN normals USING (station_name, month)
+WHERE gate_reason = 'OK' AND temperature_mean_mean IS NOT NULL GROUP BY year, month
+"""
+
 # Query name -> reference SQL, for the checks that compare the Spark jobs with it.
 REFERENCE_SQL = {
     "monthly_row_counts": MONTHLY_ROW_COUNTS_SQL,
@@ -369,4 +471,9 @@ REFERENCE_SQL = {
     "long_term_trend": LONG_TERM_TREND_SQL,
     "feasible_targets": FEASIBLE_TARGETS_SQL,
     "candidate_months": CANDIDATE_MONTHS_SQL,
+    "annual_climate_indices": ANNUAL_CLIMATE_INDICES_SQL,
+    "stuck_sensor_runs": STUCK_SENSOR_RUNS_SQL,
+    "temperature_spells": TEMPERATURE_SPELLS_SQL,
+    "similar_months_one_target_parameters": SEARCHABLE_MONTHS_SQL,
+    "regional_climate_series": REGIONAL_CLIMATE_SERIES_SQL,
 }
