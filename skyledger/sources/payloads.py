@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.casting import strip_unicode
 from skyledger.schema import RAW_MONTH_KEY, RAW_STATION_KEY, RAW_YEAR_KEY
+from skyledger.session import checkpoint_root
 from skyledger.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -173,7 +174,9 @@ def merge_payloads_into_archive(
     archive finds nothing new. ``fmt="json"`` keeps the entries as JSON lines, one
     folder per station and year. Returns the entries written in this run.
     """
-    entries = new_archive_entries(payloads, archive)
+    # Kept, so that the answer is what was written even if ``archive`` reads that folder.
+    checkpoint_root(spark)
+    entries = new_archive_entries(payloads, archive).checkpoint()
     written = write_table(
         entries.select("slug", "entry_key", "station", "year", "source_file", "entry_json", "n_records", "landed_at"),
         archive_dir,
