@@ -8,7 +8,9 @@ earlier copy, so it goes; the earliest copy stays.
 1. Exact copies of whole texts are set aside: only the first copy enters the graph.
 2. Anchors (see ``anchors``) show which edges can be repeated at all; only those are
    built, which leaves most of the corpus out of the shuffle.
-3. Edges are counted and joined with their first document.
+3. Edges are counted and joined with their first document. Two independent 64-bit hashes
+   stand for an edge's words: one alone would meet by chance millions of times in a corpus
+   of 10^13 words.
 4. The repeated edges of each document are compacted into spans and cut out.
 """
 
@@ -28,8 +30,10 @@ from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
 ANCHOR_WORDS = 8
 
 
-def _word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def _word_hashes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of every word."""
+    both = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
+    return np.ascontiguousarray(both[:, 0]), np.ascontiguousarray(both[:, 1])
 
 
 def _anchor_rows(window: int):
@@ -39,7 +43,7 @@ def _anchor_rows(window: int):
         for doc_id, text in byte_rows(batches, "doc_id", "text"):
             words = text.split()
             if len(words) >= window:
-                for _, at, grams in anchored_parts(_word_hashes(words), window, min(ANCHOR_WORDS, window)):
+                for _, at, grams in anchored_parts(_word_hashes(words)[0], window, min(ANCHOR_WORDS, window)):
                     anchors = at_most_twice(grams[np.unique(at)]).view(np.int64)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(anchors), pa.array(np.full(len(anchors), doc_id))], schema=schema
@@ -50,12 +54,13 @@ def _anchor_rows(window: int):
 
 def _edge_rows(window: int):
     schema = pa.schema([
-        ("edge", pa.int64()), ("doc_id", pa.int64()), ("position", pa.int32()), ("later", pa.list_(pa.int32()))
+        ("edge", pa.int64()), ("proof", pa.int64()), ("doc_id", pa.int64()), ("position", pa.int32()),
+        ("later", pa.list_(pa.int32())),
     ])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, shared in byte_rows(batches, "doc_id", "text", "shared"):
-            units = _word_hashes(text.split())
+            units, others = _word_hashes(text.split())
             shared = np.array(shared, np.int64).view(np.uint64)
             positions = np.concatenate([
                 start + np.flatnonzero(np.isin(grams, shared)[at])
@@ -69,8 +74,8 @@ def _edge_rows(window: int):
             ends = np.append(first[1:], len(edges))
             later = pa.array([positions[a + 1 : b] if b > a + 1 else None for a, b in zip(first, ends)], pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(edges[first]), pa.array(np.full(len(first), doc_id)),
-                 pa.array(positions[first].astype(np.int32)), later],
+                [pa.array(edges[first]), pa.array(run_hashes(others, window)[positions[first]].view(np.int64)),
+                 pa.array(np.full(len(first), doc_id)), pa.array(positions[first].astype(np.int32)), later],
                 schema=schema,
             )
 
@@ -128,16 +133,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     first_copies = texts.where("not again").select("doc_id", "text")
     anchors = first_copies.mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
     edges = first_copies.join(shared_anchors(anchors), "doc_id").mapInArrow(
-        _edge_rows(window), "edge long, doc_id long, position int, later array<int>"
+        _edge_rows(window), "edge long, proof long, doc_id long, position int, later array<int>"
     )
     sources = (
-        edges.groupBy("edge")
+        edges.groupBy("edge", "proof")
         .agg(F.min("doc_id").alias("source"), F.count(F.lit(1)).alias("_n"), F.max(F.col("later").isNotNull()).alias("_again"))
         .where("_n > 1 or _again")
-        .select("edge", "source")
+        .select("edge", "proof", "source")
     )
     here = F.when(F.col("doc_id") != F.col("source"), F.array("position")).otherwise(F.array().cast("array<int>"))
-    removed = edges.join(sources, "edge").where("doc_id != source or later is not null").select(
+    removed = edges.join(sources, ["edge", "proof"]).where("doc_id != source or later is not null").select(
         "doc_id", F.explode(F.concat(here, F.coalesce("later", F.array().cast("array<int>")))).alias("position")
     )
     return (
