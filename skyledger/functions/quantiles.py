@@ -2,26 +2,18 @@
 
 Spark's ``percentile`` buffers a whole group in one task, which is right for small
 groups (the days of a month, the months of a station) and wrong for a global
-distribution. Here the values are range-partitioned by (group, value) and sorted inside
-each partition; a row's rank is its position in the partition plus the counts of the
-partitions before it, so no task ever holds more than one partition's rows and the
-values are shuffled once. Only the rows at the wanted ranks are kept.
+distribution. Here equal values are counted first, so a value that fills a third of a
+table is one row. The counted values are dealt out by range and written once; the row
+counts of the ranges then tell which of them hold a wanted rank, and only those are
+sorted. No task holds more than one range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id() keeps the row's position inside its partition in the
-# low 33 bits.
-_POSITION_BITS = (1 << 33) - 1
-
-
-def partition_position() -> Column:
-    """0-based position of a row in its partition, in the order the partition is read
-    (after ``sortWithinPartitions``, the sorted order)."""
-    return F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))
+from skyledger.session import run_folder
 
 
 def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, probs: list[float]) -> DataFrame:
@@ -31,47 +23,46 @@ def exact_percentiles(df: DataFrame, group_cols: list[str], value_col: str, prob
 
     Groups without a non-null value are absent.
     """
-    g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    g, spark = list(group_cols), df.sparkSession
+    values = df.select(*g, F.col(value_col).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     ranged = (
-        vals.repartitionByRange(*g, "_v")
-        .sortWithinPartitions(*g, "_v")
-        .withColumns({"_pid": F.spark_partition_id(), "_pos": partition_position()})
+        values.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n"))
+        .repartitionByRange(*g, "_v")
+        .withColumn("_range", F.spark_partition_id())
     )
-    per_part = ranged.groupBy("_pid", *g).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
-    offsets = per_part.withColumn(
-        "_offset",
-        F.sum("_cnt").over(Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_pid", *g, "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    totals = per_part.groupBy(*g).agg(F.sum("_cnt").alias("n"))
+    path = run_folder(spark, "percentiles")
+    ranged.write.parquet(path)
+    counted = spark.read.schema(ranged.schema).parquet(path)
 
-    ranked = ranged.join(offsets, ["_pid", *g]).select(
-        *g, "_v", (F.col("_offset") + F.col("_pos") - F.col("_first")).alias("_rank")
+    group = Window.partitionBy(*g)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy(*g, "_range").agg(F.sum("_n").alias("_rows")).select(
+        *g, "_range", "_rows",
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(group).alias("n"),
     )
+    # Two ranks per probability: the neighbours below (side 0) and above (side 1).
+    ranks = F.array(*[
+        F.struct(
+            F.lit(i).alias("prob"), F.lit(side).alias("side"),
+            F.least(F.floor(F.lit(q) * (F.col("n") - 1)) + side, F.col("n") - 1).alias("rank"),
+        )
+        for i, q in enumerate(probs) for side in (0, 1)
+    ])
+    inside = F.filter(ranks, lambda r: (r["rank"] >= F.col("_start")) & (r["rank"] < F.col("_start") + F.col("_rows")))
+    holding = ranges.select(*g, "_range", "n", "_start", inside.alias("_wanted")).where(F.size("_wanted") > 0)
 
-    targets = totals.select(
-        *g,
-        "n",
-        F.explode(
-            F.array(*[
-                F.struct(
-                    F.lit(i).alias("_q"),
-                    (F.lit(q) * (F.col("n") - 1)).alias("_pos"),
-                )
-                for i, q in enumerate(probs)
-            ])
-        ).alias("_t"),
-    ).select(*g, "n", "_t._q", "_t._pos", F.floor("_t._pos").alias("_lo"))
-    wanted = targets.select(
-        *g, "n", "_q", "_pos", "_lo",
-        F.explode(F.array(F.col("_lo"), F.least(F.col("_lo") + 1, F.col("n") - 1))).alias("_rank"),
-    ).dropDuplicates([*g, "_q", "_rank"])
-
-    picked = wanted.join(ranked, [*g, "_rank"]).groupBy(*g, "n", "_q", "_pos", "_lo").agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("_rank") != F.col("_lo"), F.col("_v"))).alias("_hi_v"),
-    )
-    value = F.col("_lo_v") + (F.col("_pos") - F.col("_lo")) * (F.coalesce("_hi_v", "_lo_v") - F.col("_lo_v"))
-    return picked.groupBy(*g, "n").agg(
-        *[F.max(F.when(F.col("_q") == i, value)).alias(f"p{i}") for i in range(len(probs))]
+    so_far = Window.partitionBy(*g, "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    found = (
+        counted.join(holding, [*g, "_range"])
+        .withColumn("_end", F.col("_start") + F.sum("_n").over(so_far))
+        .select(*g, "n", "_v", "_n", "_end", F.inline("_wanted"))
+        .where("rank < _end and rank >= _end - _n")
     )
+
+    def percentile(i: int, q: float):
+        low, high = (F.max(F.when((F.col("prob") == i) & (F.col("side") == side), F.col("_v"))) for side in (0, 1))
+        at = F.lit(q) * (F.col("n") - 1)
+        return (low + (at - F.floor(at)) * (high - low)).alias(f"p{i}")
+
+    return found.groupBy(*g, "n").agg(*[percentile(i, q) for i, q in enumerate(probs)])

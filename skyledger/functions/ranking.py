@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.quantiles import partition_position
 from skyledger.session import run_folder
 
+# monotonically_increasing_id() keeps the row's position inside its partition in the
+# low 33 bits.
+_POSITION_BITS = (1 << 33) - 1
+
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_number") -> DataFrame:
     """Adds ``name``: the 1-based position of each row in the order of ``order_cols``
@@ -23,7 +26,7 @@ def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_num
     ranged = (
         df.repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
-        .withColumns({"_pid": F.spark_partition_id(), "_pos": partition_position()})
+        .withColumns({"_pid": F.spark_partition_id(), "_pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))})
     )
     path = run_folder(df.sparkSession, "ranks")
     ranged.write.parquet(path)

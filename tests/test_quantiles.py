@@ -33,15 +33,22 @@ def test_global_row_number_is_a_dense_order(spark):
     assert ranks == expected
 
 
-def test_ranks_and_counts_share_one_range_shuffle(spark):
-    import io
-    from contextlib import redirect_stdout
-
-    df = spark.range(1000).selectExpr("cast(id % 3 as string) AS g", "cast(id AS double) AS v")
-    result = exact_percentiles(df, ["g"], "v", [0.5])
-    result.collect()
-    buf = io.StringIO()
-    with redirect_stdout(buf):
-        result.explain("formatted")
-    # counts per partition and ranked rows must come from the same sampled range bounds
-    assert "ReusedExchange" in buf.getvalue()
+def test_exact_percentiles_of_many_values_with_a_frequent_one(spark):
+    # A third of the rows hold one value; the rest spread over many ranges.
+    df = spark.range(300_000).selectExpr(
+        "cast(id % 2 as string) AS g", "CASE WHEN id % 3 = 0 THEN 0D ELSE (id * 7919 % 100003) / 7D - 5000 END AS v"
+    )
+    probs = [0.01, 0.25, 0.37, 0.5, 0.999]
+    ids = np.arange(300_000)
+    values = np.where(ids % 3 == 0, 0.0, (ids * 7919 % 100003) / 7.0 - 5000)
+    out = {r.g: r for r in exact_percentiles(df, ["g"], "v", probs).collect()}
+    assert set(out) == {"0", "1"}
+    for g in (0, 1):
+        assert out[str(g)].n == 150_000
+        expected = np.quantile(values[ids % 2 == g], probs)
+        assert [out[str(g)][f"p{i}"] for i in range(len(probs))] == pytest.approx(list(expected), abs=1e-8)
+
+
+def test_exact_percentiles_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "g string, v double")
+    assert exact_percentiles(empty, ["g"], "v", [0.5]).collect() == []
