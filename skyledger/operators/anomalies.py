@@ -212,7 +212,10 @@ def scored_months(monthly: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> D
 
 
 def build_anomalies(monthly: DataFrame, cfg: AnomalyConfig = AnomalyConfig()) -> DataFrame:
-    """The anomaly table: every evaluable month, flagged or not, in 12 columns."""
+    """The anomaly table: every evaluable month, flagged or not, in 12 columns.
+
+    ``monthly`` should be a stored or checkpointed table: on top of an unwritten monthly
+    build, Spark merges both jobs' expressions and the plan can exhaust the driver's memory."""
     scored = scored_months(monthly, cfg)
     return scored.withColumn("top_features", top_features_json(F.col("top_features"))).select(*ANOMALY_COLUMNS)
 
