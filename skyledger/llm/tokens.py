@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -17,7 +18,8 @@ def byte_level_encoder(path: str):
     """A function from a text to its ids (numpy, unsigned), for a byte-level BPE file.
 
     The file's vocabulary and merge order are run by tiktoken, which encodes about three
-    times as fast as the library the file is written for and gives the same ids.
+    times as fast as the library the file is written for and gives the same ids. It cannot
+    split a run of a million white-space characters; that library encodes such texts.
     """
     with open(path, encoding="utf-8") as file:
         model = json.load(file)
@@ -32,7 +34,14 @@ def byte_level_encoder(path: str):
     }
     encoding = tiktoken.Encoding("byte-level", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
+    @lru_cache(maxsize=1)
+    def whole() -> Tokenizer:
+        return Tokenizer.from_file(path)
+
     def encode(text: str) -> np.ndarray:
-        return encoding.encode_to_numpy(text, allowed_special="all")
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the pattern ran out of room to backtrack
+            return np.array(whole().encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode

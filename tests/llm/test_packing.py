@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skyledger.llm.packing import filling_combinations, non_negative_weights, pack_documents, packing_plan
+from skyledger.llm.tokens import byte_level_encoder
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -70,5 +71,13 @@ def test_pieces_round_trip(spark):
         assert at == total if total else at <= 256
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_long_runs_of_white_space(space):
+    """A text made up for the test."""
+    text = "before" + space * 1_100_000 + "after<|endoftext|> it"
+    expected = Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids
+    assert byte_level_encoder(TOKENIZER)(text).tolist() == expected
+
+
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
