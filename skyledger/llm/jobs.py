@@ -15,7 +15,7 @@ from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import score_quality, train_quality
 from skyledger.llm.repeated_bytes import remove_repeated_strings
 from skyledger.llm.repeated_words import remove_repeated_passages
-from skyledger.llm.samples import fold, labelled_sample
+from skyledger.llm.samples import fold, labelled_sample, sample_weights
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.toxicity import score_toxicity, train_toxicity
 
@@ -78,16 +78,18 @@ def document_quality(spark: SparkSession, tables_dir: str, most: int = 2000) ->
     """Quality score of every document, learnt from at most ``most`` labelled documents of
     either kind; a quarter of the labels is withheld for evaluation."""
     docs, held_out = _table(spark, tables_dir, "documents"), fold(4) == 2
-    sample = labelled_sample(docs, _table(spark, tables_dir, "labels").where(~held_out), "quality", most)
-    return _scored(score_quality(docs, train_quality(sample)), held_out)
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    model = train_quality(labelled_sample(docs, labels, "quality", most), stands_for=sample_weights(labels, "quality", most))
+    return _scored(score_quality(docs, model), held_out)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, most: int = 6000) -> DataFrame:
     """Toxicity score of every document, learnt from at most ``most`` labelled documents of
     either kind; a third of the labels is withheld for evaluation."""
     docs, held_out = _table(spark, tables_dir, "documents"), fold(3) == 1
-    sample = labelled_sample(docs, _table(spark, tables_dir, "labels").where(~held_out), "toxic", most)
-    return _scored(score_toxicity(docs, train_toxicity(sample)), held_out)
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    model = train_toxicity(labelled_sample(docs, labels, "toxic", most), stands_for=sample_weights(labels, "toxic", most))
+    return _scored(score_toxicity(docs, model), held_out)
 
 
 def document_languages(spark: SparkSession, tables_dir: str, most: int = 500) -> DataFrame:

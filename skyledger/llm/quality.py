@@ -38,9 +38,12 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def train_quality(samples: list[tuple[bytes, int]], size: int = 48, seed: int = 0) -> dict | None:
+def train_quality(
+    samples: list[tuple[bytes, int]], size: int = 48, seed: int = 0, stands_for: dict[int, float] | None = None
+) -> dict | None:
     """Latent vectors of labelled texts, and the projection that makes them; None without
-    samples."""
+    samples. ``stands_for`` says how many documents a text of each label represents (1 if
+    not given)."""
     if not samples:
         return None
     terms = _terms([text for text, _ in samples])
@@ -54,15 +57,17 @@ def train_quality(samples: list[tuple[bytes, int]], size: int = 48, seed: int =
         "projection": rarity[:, None] * basis,
         "vectors": _unit(weighted @ basis),
         "labels": np.array([label for _, label in samples], np.float32),
+        "counts": np.array([(stands_for or {}).get(label, 1.0) for _, label in samples], np.float32),
     }
 
 
 def vote(texts: list[bytes], model: dict, neighbours: int = 15) -> np.ndarray:
-    """Similarity-weighted share of label 1 among each text's nearest labelled ones."""
+    """Share of label 1 among each text's nearest labelled ones, weighted by similarity and
+    by the documents they stand for."""
     similar = _unit(_terms(texts) @ model["projection"]) @ model["vectors"].T
     k = min(neighbours, similar.shape[1])
     nearest = np.argpartition(-similar, k - 1, axis=1)[:, :k]
-    weights = np.maximum(np.take_along_axis(similar, nearest, axis=1), 0) + 1e-6
+    weights = (np.maximum(np.take_along_axis(similar, nearest, axis=1), 0) + 1e-6) * model["counts"][nearest]
     return (weights * model["labels"][nearest]).sum(axis=1) / weights.sum(axis=1)
 
 

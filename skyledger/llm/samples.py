@@ -30,3 +30,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     )
     rows.sort(key=lambda r: (r["label"], r["doc_id"], r["text"]))
     return [(bytes(r["text"]), r["label"]) for r in rows]
+
+
+def sample_weights(labels: DataFrame, label: str, most: int) -> dict[object, float]:
+    """How many labelled documents each one of a ``labelled_sample`` with the same
+    arguments stands for, by label."""
+    counts = labels.select("doc_id", F.col(label).alias("label")).dropna().groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    return {r["label"]: r["n"] / min(r["n"], most) for r in counts.collect()}  # one row per label

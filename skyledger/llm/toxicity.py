@@ -86,10 +86,14 @@ def _regression(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return w
 
 
-def train_toxicity(samples: list[tuple[bytes, int]], threshold: float = 0.7) -> dict | None:
+def train_toxicity(
+    samples: list[tuple[bytes, int]], threshold: float = 0.7, stands_for: dict[int, float] | None = None
+) -> dict | None:
     """A model from ``(text, 0 or 1)``: dictionaries from every second text of a label,
     weights from the others. The score that separates the labels best becomes
-    ``threshold``. None if a label has fewer than four texts."""
+    ``threshold``; there a text counts as the number of texts that one of its label
+    ``stands_for`` (1 if not given), so that the corpus's own mix decides. None if a label
+    has fewer than four texts."""
     texts = {label: [text for text, own in samples if own == label] for label in (0, 1)}
     if min(map(len, texts.values())) < 4:
         return None
@@ -112,7 +116,8 @@ def train_toxicity(samples: list[tuple[bytes, int]], threshold: float = 0.7) ->
     weights = _regression(x, y)
     scores = np.hstack([x, np.ones((len(x), 1))]) @ weights
     order = np.argsort(-scores, kind="stable")
-    f1 = 2 * np.cumsum(y[order]) / (np.arange(len(y)) + 1 + y.sum())
+    counts = np.array([(stands_for or {}).get(label, 1.0) for label in (0, 1)])[y]
+    f1 = 2 * np.cumsum((counts * y)[order]) / (np.cumsum(counts[order]) + (counts * y).sum())
     f1[:-1][scores[order][:-1] == scores[order][1:]] = 0  # equal scores fall on one side
     best = int(f1.argmax())
     border = (scores[order[best]] + scores[order[min(best + 1, len(order) - 1)]]) / 2

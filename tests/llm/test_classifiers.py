@@ -6,7 +6,8 @@ import pytest
 
 from skyledger.llm import jobs
 from skyledger.llm.language import _learn, _read, identify_languages, train_languages
-from skyledger.llm.quality import score_quality, train_quality
+from skyledger.llm.quality import score_quality, train_quality, vote
+from skyledger.llm.samples import labelled_sample, sample_weights
 from skyledger.llm.toxicity import score_toxicity, train_toxicity
 
 ODD = [(1, None, 1), (2, "", 1), (3, "x", 1), (4, "\U0001f642 123", 1), (None, "no id", 1), (5, "été " * 9000, 1), (5, "été " * 9000, 1)]
@@ -34,6 +35,26 @@ def test_scores_on_withheld_labels(spark, tables, job, label, folds, part, least
     assert np.mean([scored[r.doc_id].predicted == r[label] for r in labels]) >= least
 
 
+def test_a_capped_sample_keeps_the_mix_of_labels(spark):
+    """Labels and texts made up for the test: nine of ten equal texts are good."""
+    docs = spark.createDataFrame([(i, "same words", int(i % 10 > 0)) for i in range(200)], "doc_id long, text string, good int")
+    sample, weights = labelled_sample(docs, docs, "good", 7), sample_weights(docs, "good", 7)
+    assert len(sample) == 14 and weights == {0: 20 / 7, 1: 180 / 7}
+    assert vote([b"same words"], train_quality(sample, stands_for=weights), 14)[0] == pytest.approx(0.9)
+
+
+def test_toxic_border_follows_the_mix_of_labels():
+    """Texts made up for the test: some ordinary ones hold a few of the toxic words."""
+    rng = np.random.default_rng(3)
+    bad, calm = [f"zzq{i}xx" for i in range(20)], [f"calm{i}" for i in range(200)]
+    samples = [
+        (" ".join([*rng.choice(bad, min(rng.poisson(4 if label else 0.7), 20)), *rng.choice(calm, 20)]).encode(), label)
+        for label in (0, 1) for _ in range(400)
+    ]
+    even, rare = train_toxicity(samples), train_toxicity(samples, stands_for={0: 20.0, 1: 1.0})
+    assert (even["weights"][:-1] == rare["weights"][:-1]).all() and rare["weights"][-1] < even["weights"][-1]
+
+
 def test_languages_of_withheld_documents(spark, tables):
     scored = held_out(jobs.document_languages(spark, tables).collect(), 5, 0)
     docs = [r for r in spark.read.parquet(f"{tables}/documents.parquet").collect() if r.doc_id in scored and r.text.strip()]
