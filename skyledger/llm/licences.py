@@ -1,12 +1,14 @@
 """Licence notices in documents, by the Dice coefficient over word bigrams.
 
 Every line and every paragraph of a text is normalised (lower case, letters, digits and
-dots inside numbers only) and compared with licence templates. Two sets of sizes a and b
-cannot reach a coefficient t unless b lies between a t / (2 - t) and a (2 - t) / t, so each
-template is listed under the sizes that can reach it and joined on the size: other texts
-never meet it. The same bound says how many of a template's bigrams a match must hold, and
-so names a few of its words of which every match has one; passages without any of them are
-left out before bigrams are made. Built from Spark's own functions alone.
+dots inside numbers only) and compared with licence templates, as a whole and by the runs
+of words inside it, so that a notice is also found within running prose. Two sets of sizes
+a and b cannot reach a coefficient t unless b lies between a t / (2 - t) and a (2 - t) / t,
+which bounds the runs worth a look; and the best of them start and end with a bigram of the
+template, since others gain by losing their ends. The same bound says how many of a
+template's bigrams a match must hold, and so names a few of its words of which every match
+has one; passages without any of them are left out before bigrams are made. Built from
+Spark's own functions alone.
 """
 
 from __future__ import annotations
@@ -69,10 +71,28 @@ def _words(line: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    """Hashes of the distinct pairs of neighbouring words."""
+    """Hashes of the pairs of neighbouring words, in their order."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.xxhash64(a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, F.lit(1), count), F.slice(words, F.lit(2), count), lambda a, b: F.xxhash64(a, b))
+
+
+def _dice(pairs: Column) -> Column:
+    """The coefficient of some bigrams with those of ``template``."""
+    shared = F.size(F.array_intersect(pairs, F.col("template")))
+    return 2 * shared / (F.size(F.array_distinct(pairs)) + F.size("template"))
+
+
+def _best_run() -> Column:
+    """The best coefficient of a run of at most ``most`` of the ``pairs``, from one of the
+    ``hits`` (positions of the template's bigrams) to another, with ``needed`` hits or more."""
+    needed, most = F.col("needed"), F.col("most")
+
+    def from_hit(i: Column) -> Column:
+        first = F.get("hits", i)
+        ends = F.filter(F.slice("hits", i + needed, most - needed + 1), lambda end: end - first < most)
+        return F.transform(ends, lambda end: _dice(F.slice("pairs", first + 1, end - first + 1)))
+
+    return F.array_max(F.flatten(F.transform(F.sequence(F.lit(0), F.size("hits") - needed), from_hit)))
 
 
 def telling_words(template: list[str], least: float) -> set[str]:
@@ -95,35 +115,43 @@ def telling_words(template: list[str], least: float) -> set[str]:
 def find_licences(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """One row per document and licence found in it: ``doc_id``, ``licence``, ``dice`` (the
     best coefficient, at least ``least``) and ``passages``, how many lines or paragraphs
-    reach it.
+    reach it, as a whole or by a run of words inside.
 
     A paragraph is what stands between lines without a letter or digit; one of a single
-    line counts once. Null and empty texts, and passages of one word, match nothing.
+    line counts once. A run has at most (2 - least) / least times as many bigrams as the
+    template. Null and empty texts, and passages of one word, match nothing.
     """
     spark = docs.sparkSession
     worded = spark.createDataFrame(
         [(name, text) for name, texts in templates.items() for text in texts], "licence string, template string"
     ).select("licence", _words(_plain(F.translate("template", "\n", " "))).alias("words"))
     # As many rows as templates are given, whatever the corpus.
-    telling = sorted(set().union(*(telling_words(r["words"], least) for r in worded.collect())))
-    known = worded.select("licence", _bigrams(F.col("words")).alias("template"))
+    telling = [(r["licence"], r["words"], sorted(telling_words(r["words"], least))) for r in worded.collect()]
     m = F.size("template")
-    by_size = known.select(
-        "licence", "template",
-        F.explode(F.sequence(F.ceil(m * (least / (2 - least)) - 1e-9), F.floor(m * ((2 - least) / least) + 1e-9))).alias("size"),
+    known = (
+        spark.createDataFrame(telling, "licence string, words array<string>, telling array<string>")
+        .select("licence", "telling", F.array_distinct(_bigrams(F.col("words"))).alias("template"))
+        .withColumn("needed", F.ceil(m * (least / (2 - least)) - 1e-9).cast("int"))
+        .withColumn("most", F.floor(m * ((2 - least) / least) + 1e-9).cast("int"))
     )
+    any_telling = sorted({word for _, _, words in telling for word in words})
     plain = identified(docs).select("doc_id", _plain(F.col("text")).alias("text"))
     paragraphs = F.filter(F.split(F.trim("text"), r"\n *\n\s*"), lambda p: F.contains(p, F.lit("\n")))
     joined = F.transform(paragraphs, lambda p: F.regexp_replace(F.trim(p), r"\s+", " "))
     passages = plain.select("doc_id", F.explode(F.concat(F.split("text", "\n"), joined)).alias("passage"))
     candidates = passages.select("doc_id", _words(F.col("passage")).alias("words")).where(
-        F.arrays_overlap("words", F.array(*map(F.lit, telling)).cast("array<string>"))
+        F.arrays_overlap("words", F.array(*map(F.lit, any_telling)).cast("array<string>"))
+    )
+    # Generators keep later steps from making bigrams and hits again.
+    paired = candidates.select("doc_id", "words", F.explode(F.array(_bigrams(F.col("words")))).alias("pairs"))
+    hits = F.filter(
+        F.transform("pairs", lambda pair, i: F.when(F.array_contains("template", pair), i)), lambda i: i.isNotNull()
     )
-    # A generator keeps later steps from making the bigrams again.
-    sized = candidates.select("doc_id", F.explode(F.array(_bigrams(F.col("words")))).alias("pairs"))
-    shared = F.size(F.array_intersect("pairs", "template"))
-    scored = sized.withColumn("size", F.size("pairs").cast("long")).join(F.broadcast(by_size), "size").select(
-        "doc_id", "licence", (2 * shared / (F.size("pairs") + F.size("template"))).alias("dice")
+    scored = (
+        paired.join(F.broadcast(known), F.arrays_overlap("words", "telling"))
+        .select("doc_id", "licence", "template", "needed", "most", "pairs", F.explode(F.array(hits)).alias("hits"))
+        .where(F.size("hits") >= F.col("needed"))
+        .select("doc_id", "licence", F.explode(F.array(F.greatest(_dice(F.col("pairs")), _best_run()))).alias("dice"))
     )
     return (
         scored.where(F.col("dice") >= least)

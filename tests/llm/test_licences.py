@@ -6,7 +6,22 @@ from skyledger.llm.licences import TEMPLATES, find_licences
 
 def bigrams(text):
     words = re.sub(r"(?:[^\w.]|_|\.(?!\d))+", " ", text.lower()).strip().split(" ")
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def best_dice(pairs, template):
+    """Over the whole passage and every run in it of at most 1.5 times the template's size."""
+    template, whole = set(template), set(pairs)
+    best = 2 * len(whole & template) / (len(whole) + len(template))
+    if 3 * len(whole & template) < 2 * len(template):
+        return best  # no run can reach 0.8
+    for start in range(len(pairs)):
+        run, shared = set(), 0
+        for pair in pairs[start : start + len(template) * 3 // 2]:
+            shared += pair in template and pair not in run
+            run.add(pair)
+            best = max(best, 2 * shared / (len(run) + len(template)))
+    return best
 
 
 def test_notices_match_brute_force(spark):
@@ -20,6 +35,8 @@ def test_notices_match_brute_force(spark):
             words = rng.choice(templates).split()
             for _ in range(rng.randint(0, 3)):
                 words[rng.randrange(len(words))] = rng.choice(["new", "", "the"])
+            if rng.random() < 0.4:
+                words = ["As", "noted", "below,", *words, *rng.choices(["and", "the", "software", "stays"], k=9)]
             lines.append(rng.choice([" ", "  ", "\n"]).join(words))
         texts.append(rng.choice(["\n", "\n \n"]).join(lines))
     docs = spark.createDataFrame([(i, t, 1.5) for i, t in enumerate(texts)], "doc_id long, text string, dice double")
@@ -29,7 +46,7 @@ def test_notices_match_brute_force(spark):
         passages = text.split("\n") + [p for p in re.split(r"\n[ \t\r]*\n\s*", text) if "\n" in p]
         for name, known in TEMPLATES.items():
             for a, b in ((bigrams(p), bigrams(t)) for p in passages for t in known):
-                dice = 2 * len(a & b) / (len(a) + len(b)) if a else 0
+                dice = best_dice(a, b)
                 if dice >= 0.8:
                     best, count = expected.get((i, name), (0, 0))
                     expected[i, name] = max(best, round(dice, 9)), count + 1
@@ -37,5 +54,18 @@ def test_notices_match_brute_force(spark):
     assert got == expected and len(got) > 50
 
 
+def test_notices_inside_prose(spark):
+    """Texts made up for the test: a notice in the middle of a line, and one wrapped within
+    a larger paragraph."""
+    texts = [
+        "The tool is free to use. Licensed under the Apache License, Version 2.0. Write to us with any question.",
+        "Some words first. This work is licensed under a\nCreative Commons Attribution 4.0\nInternational License. More follows\nhere.",
+        "The licence of this software is not known, and no version of it was ever released under the sun.",
+    ]
+    found = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence, r.dice) for r in found if r.dice == 1} == {(0, "Apache-2.0", 1.0), (1, "CC-BY-4.0", 1.0)}
+    assert {r.doc_id for r in found} == {0, 1}
+
+
 def test_no_documents(spark):
     assert find_licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
