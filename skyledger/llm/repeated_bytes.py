@@ -8,6 +8,11 @@ block, reorders the blocks by what they have read so far and updates the length
 prefix each shares with its neighbour. Columns lie in a scratch file that the rounds read
 in sequence, so memory holds one column and the order, not the blocks. A string occurs
 again exactly where a neighbour shares its last ``length`` columns.
+
+Some anchors stand in very many different surroundings, such as one inside a licence line
+of a third of the corpus. Their blocks would not fit in one task. The strings around them
+are counted one by one instead, by two independent 64-bit hashes, so that they spread over
+all tasks.
 """
 
 from __future__ import annotations
@@ -21,32 +26,76 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.anchors import anchored_parts, at_most_twice, shared_anchors
+from skyledger.llm.anchors import anchored_parts, run_hashes
 from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
 
 ANCHOR_BYTES = 32
 _ABSENT = 0xFF  # never part of UTF-8
-_UNITS = np.random.default_rng(7).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_UNITS, _OTHER_UNITS = (
+    np.random.default_rng(seed).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for seed in (7, 8)
+)
+
 
-def _units(text: bytes) -> np.ndarray:
-    return _UNITS[np.frombuffer(text, np.uint8)]
+def _units(text: bytes, units: np.ndarray = _UNITS) -> np.ndarray:
+    return units[np.frombuffer(text, np.uint8)]
 
 
 def _anchor_rows(length: int):
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64())])
+    """Each document's anchors, and how many blocks it has around each."""
+    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("blocks", pa.int64())])
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text in byte_rows(batches, "doc_id", "text"):
             if len(text) >= length:
                 for _, at, grams in anchored_parts(_units(text), length, min(ANCHOR_BYTES, length)):
-                    anchors = at_most_twice(grams[np.unique(at)]).view(np.int64)
+                    anchors, blocks = np.unique(grams[np.unique(at)], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors), pa.array(np.full(len(anchors), doc_id))], schema=schema
+                        [pa.array(anchors.view(np.int64)), pa.array(np.full(len(anchors), doc_id)), pa.array(blocks)],
+                        schema=schema,
                     )
 
     return lambda batches: merged(found(batches))
 
 
+def _shared_anchors(anchors: DataFrame, most: int) -> DataFrame:
+    """For each document, its anchors that have two blocks or more anywhere: ``shared``
+    those with at most ``most``, ``crowded`` the others."""
+    repeated = anchors.groupBy("anchor").agg(F.sum("blocks").alias("_n")).where("_n > 1")
+    return anchors.select("anchor", "doc_id").join(repeated, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("_n") <= most, F.col("anchor"))).alias("shared"),
+        F.collect_set(F.when(F.col("_n") > most, F.col("anchor"))).alias("crowded"),
+    )
+
+
+def _string_rows(length: int):
+    """Every distinct string around a document's crowded anchors, and where it starts."""
+    schema = pa.schema([
+        ("string", pa.int64()), ("proof", pa.int64()), ("doc_id", pa.int64()), ("starts", pa.list_(pa.int32()))
+    ])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, text, crowded in byte_rows(batches, "doc_id", "text", "crowded"):
+            anchors = np.array(crowded, np.int64).view(np.uint64)
+            starts = np.concatenate([
+                start + np.flatnonzero(np.isin(grams, anchors)[at])
+                for start, at, grams in anchored_parts(_units(text), length, min(ANCHOR_BYTES, length))
+            ])
+            strings, proofs = (run_hashes(_units(text, u), length)[starts].view(np.int64) for u in (_UNITS, _OTHER_UNITS))
+            order = np.lexsort((starts, proofs, strings))
+            strings, proofs, starts = strings[order], proofs[order], starts[order]
+            new = (strings[1:] != strings[:-1]) | (proofs[1:] != proofs[:-1])
+            first = np.flatnonzero(np.concatenate([[True], new]))
+            places = pa.ListArray.from_arrays(
+                pa.array(np.append(first, len(starts)).astype(np.int32)), pa.array(starts.astype(np.int32))
+            )
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(strings[first]), pa.array(proofs[first]), pa.array(np.full(len(first), doc_id)), places],
+                schema=schema,
+            )
+
+    return lambda batches: merged(found(batches))
+
+
 def _blocks(text: bytes, shared: np.ndarray, length: int) -> Iterator[tuple[int, int, int, int]]:
     """``(anchor, start, before, windows)`` of each run of strings with one repeated
     anchor: where the run starts, how far before the anchor, and how many strings."""
@@ -145,7 +194,7 @@ def _runs(flags: np.ndarray) -> list[tuple[int, int]]:
 
 def _match_rows(length: int, together: int = 60_000):
     """Repeated strings of every block, as runs of starts, for blocks sorted by anchor.
-    Several anchors are handled at once; one anchor is never split."""
+    Several anchors are handled at once; one anchor is never split, so none may be crowded."""
     reach = length - min(ANCHOR_BYTES, length)
     schema = pa.schema([
         ("block", pa.int64()), ("runs", pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
@@ -204,7 +253,7 @@ def _cut_rows(length: int):
     return rows
 
 
-def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, length: int = 200, most: int = 60_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (the
     unbroken runs of removed bytes) and ``kept``, the bytes that stay, joined.
 
@@ -212,12 +261,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     also starts anywhere else, in another document or the same one; no copy is spared.
     Strings are judged on the texts as given and never run from one document into the
     next. Empty, null and short texts lose nothing. Since cuts fall between bytes, what
-    stays need not be valid UTF-8. Rows that repeat a doc_id count as copies.
+    stays need not be valid UTF-8. Rows that repeat a doc_id count as copies. At most
+    ``most`` blocks of one anchor meet in a task; the result does not depend on it.
     """
     texts = with_copies(identified(docs))
     first_copies = texts.where("not again").select("doc_id", "text")
-    anchors = first_copies.mapInArrow(_anchor_rows(length), "anchor long, doc_id long")
-    marked = first_copies.join(shared_anchors(anchors), "doc_id")
+    anchors = first_copies.mapInArrow(_anchor_rows(length), "anchor long, doc_id long, blocks long")
+    marked = first_copies.join(_shared_anchors(anchors, most), "doc_id")
     matches = (
         marked.mapInArrow(
             _block_rows(length, contents=True),
@@ -228,10 +278,16 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
         .mapInArrow(_match_rows(length), "block long, runs array<struct<first int, last int>>")
     )
     places = marked.mapInArrow(_block_rows(length, contents=False), "block long, doc_id long, start long")
+    strings = marked.where(F.size("crowded") > 0).mapInArrow(
+        _string_rows(length), "string long, proof long, doc_id long, starts array<int>"
+    )
+    again = strings.groupBy("string", "proof").agg(F.sum(F.size("starts")).alias("_n")).where("_n > 1").drop("_n")
+    single = F.struct(F.lit(0).alias("first"), F.lit(0).alias("last"))
     run = F.col("run")
     spans = (
         places.join(matches, "block")
         .select("doc_id", "start", F.explode("runs").alias("run"))
+        .union(strings.join(again, ["string", "proof"]).select("doc_id", F.explode("starts"), single))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(
             (F.col("start") + run["first"]).alias("first"), (F.col("start") + run["last"]).alias("last")

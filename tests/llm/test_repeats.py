@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from skyledger.llm.repeated_bytes import remove_repeated_strings
+from skyledger.llm.repeated_bytes import _shared_anchors, remove_repeated_strings
 from skyledger.llm.repeated_words import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, leader string, spans int, copies string"
@@ -78,6 +78,25 @@ def test_strings_match_brute_force(spark, seed, length):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("most", [1, 12])
+def test_strings_around_crowded_anchors(spark, most):
+    """Texts made up for the test: one line in ever different surroundings, at times with
+    the same words before or after it."""
+    rng = random.Random(most)
+    line, near = "This very common line stands in most of the texts. ", ["same words here " * 3, "other words there " * 3]
+    around = lambda: rng.choice([*near, " ".join(str(rng.randrange(10**6)) for _ in range(12))])
+    rows = made_up_texts(9) + [(100 + i, around() + line + around() + (line + around() if i % 4 == 0 else "")) for i in range(60)]
+    got = remove_repeated_strings(frame(spark, rows), 80, most).collect()
+    expected = strings_by_brute_force(rows, 80)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == expected
+
+
+def test_crowded_anchors_do_not_meet_in_a_task(spark):
+    anchors = spark.createDataFrame([(7, i, 1) for i in range(5)] + [(8, 0, 2), (9, 1, 1)], "anchor long, doc_id long, blocks long")
+    got = {r.doc_id: (r.shared, r.crowded) for r in _shared_anchors(anchors, 4).collect()}
+    assert got == {0: ([8], [7]), **{i: ([], [7]) for i in range(1, 5)}}
+
+
 def test_texts_longer_than_one_part(spark):
     """A passage is found on both sides of the border between two parts of a long text."""
     rng = random.Random(6)
