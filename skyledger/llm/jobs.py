@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.filter_audit import audit_filters
 from skyledger.llm.language import identify_languages, train_languages
 from skyledger.llm.leaks import find_leaks
 from skyledger.llm.licences import find_licences
@@ -15,6 +16,7 @@ from skyledger.llm.packing import pack_documents
 from skyledger.llm.quality import score_quality, train_quality
 from skyledger.llm.repeated_bytes import remove_repeated_strings
 from skyledger.llm.repeated_words import remove_repeated_passages
+from skyledger.llm.rules import apply_quality_rules
 from skyledger.llm.samples import fold, labelled_sample, sample_weights
 from skyledger.llm.simhash import near_duplicate_groups
 from skyledger.llm.toxicity import score_toxicity, train_toxicity
@@ -100,3 +102,15 @@ def document_languages(spark: SparkSession, tables_dir: str, most: int = 500) ->
     return identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
     )
+
+
+def documents_by_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts of every document, and whether it stays: it passes the rules and reads
+    like the documents labelled as good."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1")
+    return apply_quality_rules(_table(spark, tables_dir, "documents"), good)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of them."""
+    return audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
