@@ -22,6 +22,7 @@ from skyledger.llm.anchors import run_hashes
 from skyledger.llm.texts import byte_rows, identified
 
 BUCKETS = 1 << 16  # hashed n-grams; what the driver gathers never exceeds this many rows
+TRUSTED = 20_000  # most trusted documents that the target is learnt from
 FLOOR = -0.1  # lowest mean log ratio of a text that stays
 PRIOR = 10  # occurrences that every n-gram is given beforehand
 REPEAT = 8  # words in a run that must not come twice
@@ -97,13 +98,15 @@ def _count_rows(buckets: int):
     return count
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most: int = TRUSTED) -> np.ndarray:
     """log(share among trusted documents / share in the corpus) of every n-gram bucket, in
-    millionths, from all ``docs`` and from those whose doc_id is in ``trusted``. To both
-    sides PRIOR occurrences are added, so an n-gram too rare to tell counts little. Without
-    trusted documents all ratios are 0."""
+    millionths. The corpus is all of ``docs``; of those in ``trusted``, at most ``most``
+    count, chosen by a hash of their doc_id. So few are sent to every task, and no text is
+    shuffled. To both sides PRIOR occurrences are added, so an n-gram too rare to tell
+    counts little. Without trusted documents all ratios are 0."""
     marks = trusted.where("doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
-    texts = identified(docs).join(marks.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("trusted", F.lit(True))
+    texts = identified(docs).join(F.broadcast(marks), "doc_id", "left")
     counts = (
         texts.select("doc_id", "text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
         .mapInArrow(_count_rows(buckets), "bucket int, corpus long, trusted long")
@@ -170,9 +173,12 @@ def _judge_rows(ratios: np.ndarray, floor: float):
     return judge
 
 
-def apply_quality_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, floor: float = FLOOR) -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most: int = TRUSTED, floor: float = FLOOR
+) -> DataFrame:
     """One row per row of ``docs`` that has a doc_id: its counts, its ``score`` and whether
-    it is ``kept``. ``trusted`` lists the doc_id of documents known to be good.
+    it is ``kept``. ``trusted`` lists the doc_id of documents known to be good, of which at
+    most ``most`` are read.
 
     Words are runs without ASCII white space. ``word_chars`` are their code points,
     ``n_symbols`` the characters ``# * $ % & | < >``, ``n_dup_lines`` the lines with a word
@@ -183,7 +189,7 @@ def apply_quality_rules(docs: DataFrame, trusted: DataFrame, buckets: int = BUCK
     Null texts are empty and score 0, as every text does if nothing is trusted. Repeated
     rows are judged, and counted in the corpus, one by one.
     """
-    ratios = log_ratios(docs, trusted, buckets)
+    ratios = log_ratios(docs, trusted, buckets, most)
     found = identified(docs).mapInArrow(
         _judge_rows(ratios, floor),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
