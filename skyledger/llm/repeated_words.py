@@ -16,13 +16,14 @@ earlier copy, so it goes; the earliest copy stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.llm.anchors import anchored_parts, at_most_twice, run_hashes, shared_anchors
 from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
@@ -88,23 +89,32 @@ def _cut_rows(window: int, keep_layout: bool):
     ])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = Rows(schema)
-        for doc_id, text, again, spans in byte_rows(batches, "doc_id", "text", "again", "spans"):
-            words = text.split()
-            kept = words
-            if again and len(words) >= window:
-                kept = []
-            elif spans:
-                end, kept = 0, []
-                for span in sorted(spans, key=lambda s: s["first"]):
-                    kept += words[end : span["first"]]
-                    end = max(end, span["last"] + window)
-                kept += words[end:]
-            left = text if keep_layout and len(kept) == len(words) else b" ".join(kept)
-            out.add(doc_id, len(words), len(words) - len(kept), left, size=len(text))
-            if out.full():
-                yield out.take()
-        yield out.take()
+        for batch in batches:
+            out, start = Rows(schema), 0
+
+            def taken() -> pa.RecordBatch:
+                done = out.take()
+                carried = batch.column("carried").slice(start, done.num_rows)
+                return pa.RecordBatch.from_arrays([*done.columns, carried], names=[*schema.names, "carried"])
+
+            for doc_id, text, again, spans in byte_rows([batch], "doc_id", "text", "again", "spans"):
+                words = text.split()
+                kept = words
+                if again and len(words) >= window:
+                    kept = []
+                elif spans:
+                    end, kept = 0, []
+                    for span in sorted(spans, key=lambda s: s["first"]):
+                        kept += words[end : span["first"]]
+                        end = max(end, span["last"] + window)
+                    kept += words[end:]
+                left = text if keep_layout and len(kept) == len(words) else b" ".join(kept)
+                out.add(doc_id, len(words), len(words) - len(kept), left, size=len(text))
+                if out.full():
+                    done = taken()
+                    start += done.num_rows
+                    yield done
+            yield taken()
 
     return rows
 
@@ -118,10 +128,13 @@ def _paths(removed: DataFrame) -> DataFrame:
     return edges.select("doc_id", F.arrays_zip(starts.alias("first"), ends.alias("last")).alias("spans"))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: bool = False) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = 20, keep_layout: bool = False, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the
     words that stay, joined by single spaces; with ``keep_layout`` a text that loses
-    nothing is returned as it is.
+    nothing is returned as it is. The columns of ``docs`` named in ``carry`` come along as the
+    fields of a struct ``carried``, so that texts need not be joined with them again.
 
     Words are separated by ASCII white space and compared as they are. A word goes if any
     run of ``window`` words covering it also starts earlier: in a document with a smaller
@@ -129,7 +142,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     earliest copy of a passage always stays whole. Empty, null and short texts lose
     nothing. Rows that repeat a doc_id count as one document.
     """
-    texts = with_copies(identified(docs))
+    carried = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("boolean")
+    texts = with_copies(identified(docs, carried=carried))
     first_copies = texts.where("not again").select("doc_id", "text")
     anchors = first_copies.mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
     edges = first_copies.join(shared_anchors(anchors), "doc_id").mapInArrow(
@@ -145,8 +159,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_layout: boo
     removed = edges.join(sources, ["edge", "proof"]).where("doc_id != source or later is not null").select(
         "doc_id", F.explode(F.concat(here, F.coalesce("later", F.array().cast("array<int>")))).alias("position")
     )
-    return (
+    cut = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string")
+    cut = cut.add("carried", texts.schema["carried"].dataType)
+    rows = (
         texts.join(_paths(removed), "doc_id", "left")
-        .select("doc_id", "text", "again", "spans")
-        .mapInArrow(_cut_rows(window, keep_layout), "doc_id long, n_words long, n_removed long, kept string")
+        .select("doc_id", "text", "again", "spans", "carried")
+        .mapInArrow(_cut_rows(window, keep_layout), cut)
     )
+    return rows if carry else rows.drop("carried")

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.session import run_folder
 
 
-def identified(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identified(docs: DataFrame, key: str = "doc_id", text: str = "text", **more: Column) -> DataFrame:
     """``doc_id`` (bigint) and ``text`` of every row with an identifier; null text is
-    empty."""
+    empty. Further columns are taken as named."""
     return docs.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text")
+        F.col(key).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"),
+        *(column.alias(name) for name, column in more.items()),
     )
 
 
