@@ -15,7 +15,8 @@ from skyledger.operators.monthly import nest_monthly
 from skyledger.plans.jobs import anomaly_job, daily_job, monthly_job
 from skyledger.schema import MEASURE_BOUNDS
 from skyledger.session import run_folder, table_path
-from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records, flatten_archive, read_archive_files
+from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records, flatten_archive
+from skyledger.sources.station_files import read_archive_files
 from skyledger.sources.tables import read_table
 
 
@@ -77,9 +78,9 @@ def daily_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_job(spark, archive(spark, tables_dir), run_folder(spark, "daily"))
 
 
-def daily_table_from_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+def daily_table_from_files(spark: SparkSession, raw_dir: str, glob: str = "*.json") -> DataFrame:
     """Build, write, check and read back the daily table from station JSON files."""
-    return daily_job(spark, read_archive_files(spark, raw_dir), run_folder(spark, "daily"))
+    return daily_job(spark, read_archive_files(spark, raw_dir, glob), run_folder(spark, "daily"))
 
 
 def daily_table_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,46 +93,3 @@ def flatten_archive(archive: DataFrame) -> DataFrame:
         variant_to_text(raw_value(RAW_STATION_KEY)).alias("station"),
         record_json(F.col("element"), F.col("rec")).alias("record"),
     )
-
-
-def read_archive_files(spark, folder: str, glob: str = "*.json") -> DataFrame:
-    """Read station archive files (one JSON object per station, year -> records) into the
-    archive entries table: ``entry_id, source_file, entry_key, entry_json, landed_at``.
-
-    Each file is one task's input (whole-text read), so the layout scales with the
-    number of stations. An entry id is its file's rank by name and its position in the
-    file; only file names are ranked, never the text. ``landed_at`` is the file's modification
-    time. A file that is not a JSON object stops the job. Non-finite numbers inside the
-    records are carried as the strings ``"NaN"``/``"Infinity"``, which the typing steps
-    treat as missing, as they treat the bare tokens.
-    """
-    from skyledger.functions.ranking import global_row_number
-    from skyledger.sources.payloads import percent_decode
-
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    files = (
-        spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", True)
-        .text(folder, wholetext=True)
-        .select(
-            F.col("value").alias("_text"),
-            percent_decode(F.col("_metadata.file_path")).alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-    )
-    entries = F.from_json(F.col("_text"), "map<string,variant>")
-    checked = F.when(
-        entries.isNull(),
-        F.raise_error(F.concat(F.lit("archive file is not a JSON object: "), F.col("source_file"))),
-    ).otherwise(entries)
-    exploded = files.select(
-        "source_file", "landed_at", F.posexplode(F.map_entries(checked)).alias("_pos", "_entry")
-    ).select(
-        "source_file", "landed_at", "_pos",
-        F.col("_entry.key").alias("entry_key"),
-        F.to_json(F.col("_entry.value")).alias("entry_json"),
-    )
-    ranks = global_row_number(files.select("source_file").distinct(), ["source_file"], "_file")
-    entry_id = F.shiftleft(F.col("_file"), 32) + F.col("_pos")
-    return exploded.join(ranks, "source_file").select(
-        entry_id.alias("entry_id"), "source_file", "entry_key", "entry_json", "landed_at"
-    )

@@ -3,8 +3,9 @@ import os
 import pytest
 
 from skyledger.operators.daily import build_daily
-from skyledger.sources.archive import archive_records, read_archive_files
+from skyledger.sources.archive import archive_records
 from skyledger.sources.payloads import pending_fetch_years
+from skyledger.sources.station_files import read_archive_files
 
 
 def write(path, text):

@@ -4,7 +4,8 @@ import random
 import pytest
 
 from conftest import make_archive
-from skyledger.sources.archive import flatten_archive, read_archive_files
+from skyledger.sources.archive import flatten_archive
+from skyledger.sources.station_files import read_archive_files
 
 
 def test_a_repeated_key_keeps_its_record_and_last_value(spark):
