@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import anomalies as A
 from skyledger.operators import extremes as E
+from skyledger.operators import joint as J
 from skyledger.operators import monthly as M
 from skyledger.operators import quality as Q
 from skyledger.operators import regimes as R
 from skyledger.operators import trends as T
+from skyledger.operators.decomposition import seasonal_trend_decomposition
+from skyledger.operators.extreme_values import return_levels, standardised_rain_index
 from skyledger.plans.jobs import anomaly_job, check_daily_invariants, monthly_job
 from skyledger.schema import DAILY_COLUMNS, KEYS
 from skyledger.session import run_folder, table_path
@@ -235,3 +238,29 @@ def approximate_distinct_days(spark, tables_dir):
 
 def approximate_percentiles(spark, tables_dir):
     return T.approx_station_percentiles(daily_obs(spark, tables_dir))
+
+
+# What a month or a year means for its station.
+
+def joint_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose combination of features is unusual though no single feature is."""
+    evaluable = A.gate_months(month_summaries(spark, tables_dir)).where("is_evaluable")
+    cfg, path = J.JointConfig(), run_folder(spark, "departures")
+    write_table(J.departures_from_season(evaluable, cfg.features), path, what="departures")
+    scores = spark.read.parquet(path)
+    return J.joint_anomalies(scores, J.fit_joint_model(scores, cfg), cfg)
+
+
+def rain_index(spark: SparkSession, tables_dir: str, n_months: int = 3) -> DataFrame:
+    """How dry or wet each season was for its station and time of year."""
+    return standardised_rain_index(month_summaries(spark, tables_dir), n_months)
+
+
+def expected_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rain, heat and gusts to expect once in 10, 50 and 100 years."""
+    return return_levels(month_summaries(spark, tables_dir))
+
+
+def seasonal_trend_parts(spark: SparkSession, tables_dir: str, feature: str = "temperature_mean_mean") -> DataFrame:
+    """Each station's monthly series as trend, season and remainder."""
+    return seasonal_trend_decomposition(month_summaries(spark, tables_dir), feature)
