@@ -144,7 +144,8 @@ def remove_repeated_passages(
     """
     carried = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(None).cast("boolean")
     texts = with_copies(identified(docs, carried=carried))
-    first_copies = texts.where("not again").select("doc_id", "text")
+    # All columns stay in every branch, so that all of them read the same shuffled texts.
+    first_copies = texts.where("not again").select("doc_id", "text", "carried")
     anchors = first_copies.mapInArrow(_anchor_rows(window), "anchor long, doc_id long")
     edges = first_copies.join(shared_anchors(anchors), "doc_id").mapInArrow(
         _edge_rows(window), "edge long, proof long, doc_id long, position int, later array<int>"
