@@ -1,4 +1,4 @@
-"""Jobs that compare stations with each other: neighbours, gap-free series, breaks.
+"""Jobs that compare stations with each other: neighbours, gap-free series, breaks, names.
 
 The daily values and the neighbours are stored once under the session's checkpoint folder,
 since every step reads them again. The daily table itself is never changed.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators import neighbours as N
+from skyledger.operators.vocabulary import station_vocabulary
 from skyledger.plans.climate import daily_obs
 from skyledger.session import run_folder
 from skyledger.sources.tables import write_table
@@ -40,3 +41,8 @@ def station_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day on which each station shifts most against its neighbours: the mark of a moved
     or replaced instrument."""
     return N.largest_shift(N.departures(*_values_and_neighbours(spark, tables_dir)))
+
+
+def station_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The controlled vocabulary of station names: every spelling with its canonical one."""
+    return station_vocabulary(daily_obs(spark, tables_dir))

@@ -6,13 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.plans.downloads import payloads
+from skyledger.operators.history import archive_readings, merge_readings, payload_readings, reading_history
+from skyledger.plans.downloads import payload_records, payloads
 from skyledger.plans.ingest import archive
 from skyledger.plans.jobs import anomaly_job, daily_job, monthly_job
 from skyledger.schema import KEYS
 from skyledger.session import run_folder
-from skyledger.sources.archive import ARCHIVE_COLUMNS
+from skyledger.sources.archive import ARCHIVE_COLUMNS, archive_records
 from skyledger.sources.payloads import merge_payloads_into_archive
+from skyledger.sources.tables import write_table
 
 
 def updated_archive(spark: SparkSession, stored: DataFrame, fetched: DataFrame) -> DataFrame:
@@ -57,3 +59,15 @@ def monthly_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = build_tables(spark, stored, run_folder(spark, "tables_before"))
     after = build_tables(spark, updated_archive(spark, stored, payloads(spark, tables_dir)), run_folder(spark, "tables"))
     return month_changes(before, after)
+
+
+def versioned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and returns every version of each station-day, from the archive and all
+    downloads, with its period of validity."""
+    entries, path = archive(spark, tables_dir), run_folder(spark, "reading_history")
+    log = merge_readings(
+        archive_readings(archive_records(entries), entries), payload_readings(payload_records(spark, tables_dir), payloads(spark, tables_dir))
+    )
+    history = reading_history(log)
+    write_table(history, path, what="reading history")
+    return spark.read.schema(history.schema).parquet(path)
