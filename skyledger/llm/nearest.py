@@ -131,12 +131,14 @@ def top_inner_products(
 
     Both inputs have ``vec_id`` and ``v``, an array of integers; a query never meets the
     vector of its own id. Rows with a null id, a null array or a null component take no
-    part, and a shorter vector counts as padded with zeros. Every block of queries meets
+    part, and a shorter vector counts as padded with zeros. Query rows that repeat an id count
+    once, by the greatest array; repeated rows of ``vectors`` are ranked each. Every block of queries meets
     every block of vectors once, and only ``k`` rows per query and block are shuffled.
     """
     usable = F.col("vec_id").isNotNull() & F.col("v").isNotNull() & ~F.exists("v", F.isnull)
     columns = [F.col("vec_id").cast("long").alias("vec_id"), F.col("v").cast("array<long>").alias("v")]
-    pairs = _blocks(queries.where(usable).select(columns), query_rows, "queries").crossJoin(
+    asked = queries.where(usable).select(columns).groupBy("vec_id").agg(F.max("v").alias("v"))
+    pairs = _blocks(asked, query_rows, "queries").crossJoin(
         _blocks(vectors.where(usable).select(columns), vector_rows, "vectors")
     )
     found = pairs.mapInArrow(_search_rows(k), "query_id long, vec_id long, score long")

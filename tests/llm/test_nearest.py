@@ -30,3 +30,9 @@ def test_fewer_vectors_than_asked_for(spark):
     assert list(map(tuple, got)) == [(0, 1, 5, 7), (0, 2, 1, 3)]
     assert top_inner_products(table.where("vec_id = 9"), table).count() == 0
     assert top_inner_products(table, table.limit(0)).count() == 0
+
+
+def test_repeated_query_rows_count_once(spark):
+    table = spark.createDataFrame([(0, [1, 2]), (0, [1, 2]), (1, [3, 0]), (5, [-1, 4]), (6, [9, 9])], "vec_id long, v array<long>")
+    got = top_inner_products(table.where("vec_id = 0"), table, k=3, query_rows=1).collect()
+    assert list(map(tuple, got)) == [(0, 1, 6, 27), (0, 2, 5, 7), (0, 3, 1, 3)]
