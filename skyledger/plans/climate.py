@@ -17,6 +17,7 @@ from skyledger.operators import regimes as R
 from skyledger.operators import trends as T
 from skyledger.operators.decomposition import seasonal_trend_decomposition
 from skyledger.operators.extreme_values import return_levels, standardised_rain_index
+from skyledger.operators.patterns import recurring_patterns
 from skyledger.plans.jobs import anomaly_job, check_daily_invariants, monthly_job
 from skyledger.schema import DAILY_COLUMNS, KEYS
 from skyledger.session import run_folder, table_path
@@ -264,3 +265,8 @@ def expected_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_trend_parts(spark: SparkSession, tables_dir: str, feature: str = "temperature_mean_mean") -> DataFrame:
     """Each station's monthly series as trend, season and remainder."""
     return seasonal_trend_decomposition(month_summaries(spark, tables_dir), feature)
+
+
+def recurring_stretches(spark: SparkSession, tables_dir: str, measure: str = "temperature_mean", n_days: int = 14) -> DataFrame:
+    """When each station came closest to repeating every two-week stretch of its weather."""
+    return recurring_patterns(daily_obs(spark, tables_dir), measure, n_days)
