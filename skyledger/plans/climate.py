@@ -15,6 +15,7 @@ from skyledger.operators import monthly as M
 from skyledger.operators import quality as Q
 from skyledger.operators import regimes as R
 from skyledger.operators import trends as T
+from skyledger.operators.baselines import running_baselines, yearly_sketches
 from skyledger.operators.decomposition import seasonal_trend_decomposition
 from skyledger.operators.extreme_values import return_levels, standardised_rain_index
 from skyledger.operators.patterns import recurring_patterns
@@ -270,3 +271,11 @@ def seasonal_trend_parts(spark: SparkSession, tables_dir: str, feature: str = "t
 def recurring_stretches(spark: SparkSession, tables_dir: str, measure: str = "temperature_mean", n_days: int = 14) -> DataFrame:
     """When each station came closest to repeating every two-week stretch of its weather."""
     return recurring_patterns(daily_obs(spark, tables_dir), measure, n_days)
+
+
+def current_baselines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's median and 99th percentile up to every year, from stored yearly sketches."""
+    path = run_folder(spark, "yearly_sketches")
+    sketches = yearly_sketches(daily_obs(spark, tables_dir))
+    write_table(sketches, path, what="yearly sketches")
+    return running_baselines(spark.read.schema(sketches.schema).parquet(path))
