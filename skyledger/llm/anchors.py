@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.texts import join_counted
+
 # The position of a run is kept in the low bits of its rank, so texts are read in parts.
 _LOW = np.uint64((1 << 20) - 1)
 PART = 1 << 18
@@ -75,8 +77,8 @@ def shared_anchors(anchors: DataFrame) -> DataFrame:
     """From one row (``anchor``, ``doc_id``) per anchor: for each document, the anchors
     that occur more than once anywhere (``shared``).
 
-    Counting combines rows before the shuffle; the join back is an ordinary equi-join,
-    whose large partitions adaptive execution splits.
+    Counting combines rows before the shuffle, and the join back deals a very common
+    anchor out over several tasks.
     """
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("anchor")
-    return anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+    return join_counted(anchors, repeated, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))

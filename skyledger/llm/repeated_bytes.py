@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.anchors import anchored_parts, run_hashes
-from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
+from skyledger.llm.texts import Rows, byte_rows, identified, join_counted, merged, with_copies
 
 ANCHOR_BYTES = 32
 _ABSENT = 0xFF  # never part of UTF-8
@@ -61,7 +61,7 @@ def _shared_anchors(anchors: DataFrame, most: int) -> DataFrame:
     """For each document, its anchors that have two blocks or more anywhere: ``shared``
     those with at most ``most``, ``crowded`` the others."""
     repeated = anchors.groupBy("anchor").agg(F.sum("blocks").alias("_n")).where("_n > 1")
-    return anchors.select("anchor", "doc_id").join(repeated, "anchor").groupBy("doc_id").agg(
+    return join_counted(anchors.select("anchor", "doc_id"), repeated, "anchor").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("_n") <= most, F.col("anchor"))).alias("shared"),
         F.collect_set(F.when(F.col("_n") > most, F.col("anchor"))).alias("crowded"),
     )
@@ -287,7 +287,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, most: int = 60_0
     spans = (
         places.join(matches, "block")
         .select("doc_id", "start", F.explode("runs").alias("run"))
-        .union(strings.join(again, ["string", "proof"]).select("doc_id", F.explode("starts"), single))
+        .union(join_counted(strings, again, ["string", "proof"]).select("doc_id", F.explode("starts"), single))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(
             (F.col("start") + run["first"]).alias("first"), (F.col("start") + run["last"]).alias("last")

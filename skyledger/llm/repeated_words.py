@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.llm.anchors import anchored_parts, at_most_twice, run_hashes, shared_anchors
-from skyledger.llm.texts import Rows, byte_rows, identified, merged, with_copies
+from skyledger.llm.texts import Rows, byte_rows, identified, join_counted, merged, with_copies
 
 ANCHOR_WORDS = 8
 
@@ -157,7 +157,7 @@ def remove_repeated_passages(
         .select("edge", "proof", "source")
     )
     here = F.when(F.col("doc_id") != F.col("source"), F.array("position")).otherwise(F.array().cast("array<int>"))
-    removed = edges.join(sources, ["edge", "proof"]).where("doc_id != source or later is not null").select(
+    removed = join_counted(edges, sources, ["edge", "proof"]).where("doc_id != source or later is not null").select(
         "doc_id", F.explode(F.concat(here, F.coalesce("later", F.array().cast("array<int>")))).alias("position")
     )
     cut = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string")

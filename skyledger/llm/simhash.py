@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
-from skyledger.llm.texts import Rows, byte_rows, identified, stored
+from skyledger.llm.texts import Rows, byte_rows, identified, join_counted, stored
 
 _A, _B, _C = (0, 1, 2), (3, 4, 5), (6, 7)
 # Any four of the eight positions contain one of these triples.
@@ -115,6 +115,6 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     groups = nodes.join(
         connected_components(_links(nodes, max_bits)), F.col("first") == F.col("node"), "left"
     ).select("fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
+    return join_counted(prints, groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

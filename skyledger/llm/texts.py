@@ -20,6 +20,17 @@ def identified(docs: DataFrame, key: str = "doc_id", text: str = "text", **more:
     )
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, on: str | list[str]) -> DataFrame:
+    """Joins rows with a grouped table of their keys, so that a key of very many rows is
+    dealt out over several tasks.
+
+    Adaptive execution splits a large partition only if both sides of the join come
+    straight from a shuffle. A grouped table doesn't, as its last step runs in the join's own
+    stage; rebalancing its few rows first sets the two apart.
+    """
+    return rows.join(counted.hint("rebalance"), on)
+
+
 def with_copies(texts: DataFrame) -> DataFrame:
     """Adds ``again``, whether a row with a smaller doc_id holds exactly the same text, and
     ``copies``, the number of rows that hold it.
@@ -30,7 +41,7 @@ def with_copies(texts: DataFrame) -> DataFrame:
     """
     digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("_digest"))
     groups = digests.groupBy("_digest").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("copies"))
-    leaders = digests.join(groups, "_digest").groupBy("doc_id").agg(
+    leaders = join_counted(digests, groups, "_digest").groupBy("doc_id").agg(
         (F.min("leader") < F.col("doc_id")).alias("again"), F.max("copies").alias("copies")
     )
     return texts.join(leaders, "doc_id")
