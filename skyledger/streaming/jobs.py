@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from skyledger.operators.daily import build_daily
 from skyledger.operators.monthly import build_monthly, nest_monthly
-from skyledger.schema import DAILY_COLUMNS, DAILY_SCHEMA, MEASURES, monthly_flat_columns
+from skyledger.schema import DAILY_COLUMNS, DAILY_SCHEMA, KEYS, MEASURES, monthly_flat_columns
 from skyledger.sources.archive import archive_records
 from skyledger.sources.payloads import new_archive_entries, station_slug
 
@@ -104,12 +104,13 @@ def read_daily_store(spark: SparkSession, daily_dir: str) -> DataFrame:
 class MonthlyStore:
     """The monthly table kept current from batches of daily rows.
 
-    Received rows are kept in a store partitioned by ``(year, month, batch)``; after a
-    batch, every year-month it touches is recomputed from all rows received for it and
-    its partition of the monthly table is replaced. Rows for any past month may arrive
-    at any time, and a replayed batch overwrites its own partitions, so the table always
-    equals the monthly build over every row received so far. The touched year-months,
-    a set bounded by the calendar, are collected to steer partition pruning.
+    Received rows are kept in a store partitioned by ``(year, batch)``. After a batch,
+    every station-month it touches is recomputed from all rows received for it and stored
+    under the batch's id; the table holds the newest version of each station-month, so
+    other months stay as they were. Rows for any past month may arrive at any time, and a
+    replayed batch overwrites its own partitions, so the table always equals the monthly
+    build over every row received so far. Batch ids must rise. Only the touched years, a
+    set bounded by the calendar, are collected, to read no other year's rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -119,34 +120,28 @@ class MonthlyStore:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*DAILY_COLUMNS)
-        _write_batch(rows, self.rows_dir, batch_id, partition_by=("year", "month"))
-        touched = [(r["year"], r["month"]) for r in rows.select("year", "month").distinct().collect()]
-        if not touched:
+        _write_batch(rows.hint("rebalance", "year"), self.rows_dir, batch_id, partition_by=("year",))
+        years = [r["year"] for r in rows.select("year").distinct().collect()]
+        if not years:
             return
-        received = self.spark.read.schema(STORED_DAILY_SCHEMA).parquet(self.rows_dir)
-        wanted = F.lit(False)
-        for y, m in touched:
-            wanted = wanted | ((F.col("year") == y) & (F.col("month") == m))
-        recomputed = build_monthly(received.where(wanted).select(*DAILY_COLUMNS))
-        (
-            recomputed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(self.monthly_dir)
-        )
-        log.info("batch %d: recomputed %d year-months", batch_id, len(touched))
+        received = self.spark.read.schema(STORED_DAILY_SCHEMA).parquet(self.rows_dir).where(F.col("year").isin(years))
+        touched = received.where(F.col(BATCH_COLUMN) == batch_id).select(*[F.col(k).alias(f"_{k}") for k in KEYS]).distinct()
+        same_month = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS]
+        recomputed = build_monthly(received.join(touched, same_month, "left_semi").select(*DAILY_COLUMNS))
+        _write_batch(recomputed, self.monthly_dir, batch_id)
+        log.info("batch %d: recomputed its months of %d years", batch_id, len(years))
 
     def table(self) -> DataFrame:
         """The flat monthly table, in its column order and types."""
         try:
-            df = self.spark.read.parquet(self.monthly_dir)
+            versions = self.spark.read.parquet(self.monthly_dir)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             return build_monthly(self.spark.createDataFrame([], DAILY_SCHEMA))
-        return df.select(
-            *[F.col(c).cast("bigint").alias(c) if c in ("year", "month") else F.col(c) for c in monthly_flat_columns()]
-        )
+        figures = [c for c in monthly_flat_columns() if c not in KEYS]
+        newest = versions.groupBy(*KEYS).agg(F.max_by(F.struct(*figures), F.col(BATCH_COLUMN)).alias("_newest"))
+        return newest.select(*KEYS, "_newest.*").select(*monthly_flat_columns())
 
 
 def stream_monthly_rollup(

@@ -8,6 +8,7 @@ from helpers import assert_rows_close
 from skyledger.operators.daily import build_daily
 from skyledger.operators.monthly import build_monthly, flatten_monthly
 from skyledger.operators.quality import station_quality_scorecard
+from skyledger.schema import DAILY_SCHEMA, MEASURES
 from skyledger.sources.archive import archive_records
 from skyledger.sources.payloads import new_archive_entries
 from skyledger.streaming import jobs as S
@@ -85,6 +86,23 @@ def test_refresh_in_any_batch_order(spark, tables_root, tmp_path):
     assert_rows_close(flatten_monthly(again), build_monthly(daily))
 
 
+def long_record(spark):
+    """One day of every month of more than a century."""
+    days = spark.sql("select explode(sequence(date'1900-01-15', date'2024-12-15', interval 1 month)) as date")
+    return days.select(
+        "date", *[getattr(F, p)("date").cast("bigint").alias(p) for p in ("year", "month", "day")],
+        F.lit("Alpha Ridge").alias("station_name"), *[F.month("date").cast(DAILY_SCHEMA[m].dataType).alias(m) for m in MEASURES],
+    )
+
+
+def test_refresh_over_a_long_record(spark, tmp_path):
+    daily = long_record(spark)
+    late = daily.where("year = 1950 and month < 4").withColumn("precipitation", F.lit(50.0))
+    got = S.refresh_monthly(spark, [daily, late], str(tmp_path / "store"))
+    assert got.count() == 1500
+    assert_rows_close(flatten_monthly(got), build_monthly(daily.unionByName(late)))
+
+
 def test_payload_stream_equals_batch_merge(spark, tables_root, tmp_path):
     payloads = spark.read.parquet(f"{tables_root}/sf0.01/csv_payloads.parquet")
     archive = spark.read.parquet(f"{tables_root}/sf0.01/station_archive.parquet")
