@@ -103,6 +103,13 @@ def test_refresh_over_a_long_record(spark, tmp_path):
     assert_rows_close(flatten_monthly(got), build_monthly(daily.unionByName(late)))
 
 
+def test_rollup_over_a_long_record(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    long_record(spark).coalesce(1).write.parquet(landing)
+    got = S.stream_monthly_rollup(spark, landing, str(tmp_path / "m"), str(tmp_path / "mc"))
+    assert_rows_close(flatten_monthly(got), build_monthly(long_record(spark)))
+
+
 def test_payload_stream_equals_batch_merge(spark, tables_root, tmp_path):
     payloads = spark.read.parquet(f"{tables_root}/sf0.01/csv_payloads.parquet")
     archive = spark.read.parquet(f"{tables_root}/sf0.01/station_archive.parquet")
