@@ -41,19 +41,28 @@ def _pairs(one, other, sums) -> pd.DataFrame:
     return pd.DataFrame({**names, **dict(zip(_SUMS, sums))})
 
 
+def _matrix(part: pd.DataFrame, names: np.ndarray) -> np.ndarray:
+    """Changes of one year, a row per day and a column per station; NaN where there is none."""
+    out, column = np.full((367, len(names)), np.nan), {name: i for i, name in enumerate(names)}
+    for name, days, changes in zip(part[STATION], part["days"], part["changes"]):
+        out[days, column[name]] = changes
+    return out
+
+
 def _pair_sums(part: pd.DataFrame) -> pd.DataFrame:
     """Sums over the common dates of all pairs of stations from two blocks, as products of
-    their value matrices."""
+    their value matrices, year by year."""
     first, second = int(part["first"].iloc[0]), int(part["second"].iloc[0])
-    table = part.pivot(index="date", columns=["block", STATION], values="change").sort_index(axis=1)
-    if first not in table or second not in table:  # a decade in which one block has no station
+    names_x, names_y = (np.array(sorted(set(part.loc[part["block"] == b, STATION])), dtype=object) for b in (first, second))
+    if not len(names_x) or not len(names_y):  # a decade in which one block has no station
         return _pairs([], [], [[]] * len(_SUMS))
-    left, right = table[first], table[second]
-    x, y = left.to_numpy(), right.to_numpy()
-    has_x, has_y = (~np.isnan(m) for m in (x, y))
-    x, y, has_x, has_y = np.nan_to_num(x), np.nan_to_num(y), has_x.astype(float), has_y.astype(float)
-    sums = [has_x.T @ has_y, x.T @ has_y, has_x.T @ y, (x * x).T @ has_y, has_x.T @ (y * y), x.T @ y]
-    names_x, names_y = left.columns.to_numpy(), right.columns.to_numpy()
+    sums = np.zeros((len(_SUMS), len(names_x), len(names_y)))
+    for _, year in part.groupby("year"):
+        x, y = _matrix(year[year["block"] == first], names_x), _matrix(year[year["block"] == second], names_y)
+        has_x, has_y = ((~np.isnan(m)).astype(float) for m in (x, y))
+        x, y = np.nan_to_num(x), np.nan_to_num(y)
+        for i, (a, b) in enumerate([(has_x, has_y), (x, has_y), (has_x, y), (x * x, has_y), (has_x, y * y), (x, y)]):
+            sums[i] += a.T @ b
     wanted = sums[0] > 0
     if first == second:
         wanted &= names_x[:, None] < names_y[None, :]
@@ -67,14 +76,18 @@ def change_correlations(values: DataFrame, min_common: int = 20) -> DataFrame:
 
     Stations are dealt into blocks, and each pair of blocks is compared per decade by
     matrix products, so a task holds the values of at most a few hundred stations and only
-    sums are shuffled per pair. Pairs with fewer than ``min_common`` common dates, or with a
+    sums are shuffled per pair. A station's changes of a year travel as one row of plain numbers. Pairs with fewer than ``min_common`` common dates, or with a
     station that never varies over them, are left out.
     """
     changes = daily_changes(values)
     n_blocks = changes.select(F.count_distinct(STATION)).first()[0] // _BLOCK + 1
     block = F.pmod(F.xxhash64(STATION), F.lit(n_blocks)).cast("int")
-    dealt = changes.select(
-        STATION, "date", "change", block.alias("block"), F.floor(F.year("date") / _YEARS).alias("years"),
+    years = changes.groupBy(STATION, F.year("date").alias("year")).agg(
+        F.collect_list(F.struct(F.dayofyear("date").alias("day"), "change")).alias("c")
+    )
+    dealt = years.select(
+        STATION, "year", F.col("c.day").alias("days"), F.col("c.change").alias("changes"), block.alias("block"),
+        F.floor(F.col("year") / _YEARS).alias("years"),
         F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("partner"),
     ).withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
     sums = dealt.groupBy("first", "second", "years").applyInPandas(

@@ -1,7 +1,10 @@
 import datetime as dt
 import random
 import statistics
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from helpers import daily_frame
@@ -142,3 +145,21 @@ def test_no_rows(spark):
     values = N.daily_values(daily_frame(spark, []))
     near = N.nearest_stations(values)
     assert near.count() == N.fill_gaps(values, near).count() == N.largest_shift(N.departures(values, near)).count() == 0
+
+
+def test_two_full_blocks_are_compared_in_little_memory():
+    """A decade of 512 stations holds 1.9 million changes, which must not become rows."""
+    rng = np.random.default_rng(1)
+    days = np.arange(1, 366)
+    part = pd.DataFrame([
+        {"station_name": f"s{i}", "year": year, "days": days, "changes": rng.normal(size=365), "block": i % 2, "first": 0, "second": 1}
+        for i in range(512) for year in range(2010, 2020)
+    ])
+    tracemalloc.start()
+    try:
+        sums = N._pair_sums(part)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(sums) == 256 * 256 and (sums["n"] == 3650).all()
+    assert peak < 50_000_000
