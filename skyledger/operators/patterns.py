recurring_weather_patterns: compare only stretches that can match

Symptom: on 442,182 daily rows the search took 123 CPU seconds, 119 of them in Python, and 50 times as much as on a tenth of the rows.
Evidence: all of it was spent comparing every pair of a station's stretches day by day, though nearly all pairs are far apart.
Fix: stretches are compared only with those of a similar sum, which bounds their distance, by one matrix product; exact distances are computed for the few that remain. As a block of starting days costs less, blocks are four times as long and the series is copied less often.
Effect: at 1 GB of input CPU 1020 -> 262 s, shuffle 0.23 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 80 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 4257 -> 693 s, shuffle 1.32 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 361 -> 37 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1040 -> 264 s, shuffle 0.23 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 82 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB.

@@ -11,26 +11,70 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.neighbours import daily_values
 
-_STARTS = 2048  # days of a series whose stretches one task row compares with all others
+_STARTS = 8192  # days of a series whose stretches one task row compares with all others
+_PART = 64  # stretches compared at once
+_NEARBY = 256  # stretches on either side, by sum, that bound the distance of a part's closest
 
 
-def closest_stretches(days: np.ndarray, values: np.ndarray, first: int, last: int, n_days: int) -> Iterator[tuple]:
-    """``(start, match, distance)`` of the stretches that start at positions ``first`` to
-    ``last`` (exclusive) of a series; ``days`` are numbers in ascending order."""
-    if len(days) < n_days:
+def _shortlists(stretches: np.ndarray, days: np.ndarray, mine: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Deals the positions ``mine`` into parts, each with the ascending positions of every
+    stretch that may be the closest to one of the part.
+
+    ``stretches`` holds a row of values per stretch and ``days`` their first days, ascending.
+    The sums of two stretches differ by at most their distance times the root of their length,
+    so a part of similar sums is compared only with sums nearby, by one matrix product. Its
+    rounding errors are allowed for; the distances that count are computed by the caller.
+    """
+    n_days = stretches.shape[1]
+    if not np.abs(stretches).max(initial=0) < 1e100:  # squares could overflow
+        yield from ((part, np.arange(len(days))) for part in np.array_split(mine, len(mine) // _PART + 1))
         return
-    starts = np.flatnonzero(days[n_days - 1 :] - days[: len(days) - n_days + 1] == n_days - 1)
-    mine = starts[(starts >= first) & (starts < last)]
-    for part in np.array_split(mine, len(mine) // 64 + 1):
-        squares = np.zeros((len(part), len(starts)))
+    by_sum = np.argsort(stretches.sum(axis=1), kind="stable")
+    place, ordered = np.argsort(by_sum), stretches[by_sum]
+    sums, norms = ordered.sum(axis=1), (ordered**2).sum(axis=1)
+
+    def compare(part: np.ndarray, low: int, high: int) -> tuple[float, np.ndarray]:
+        """How far the closest of the stretches ``low`` to ``high`` by sum are at most, and
+        which of these may be the closest to one of the part."""
+        own = norms[place[part]]
+        squares = norms[low:high] - (2 * stretches[part]) @ ordered[low:high].T  # of distances, less ``own``
+        around = np.clip(part[:, None] + np.arange(1 - n_days, n_days), 0, len(days) - 1)
+        column = place[around] - low
+        shared = (np.abs(days[around] - days[part][:, None]) < n_days) & (column >= 0) & (column < high - low)
+        squares[np.nonzero(shared)[0], column[shared]] = np.inf
+        least = np.maximum(squares.min(axis=1) + own, 0)
+        error = 1e-13 * n_days * (own + least)
+        reach = np.sqrt(least + error) + 1e-6
+        return reach.max(), (squares <= (reach**2 + error - own)[:, None]).any(axis=0)
+
+    mine = by_sum[np.isin(by_sum, mine)]
+    for part in np.array_split(mine, len(mine) // _PART + 1) if len(mine) else []:
+        middle = place[part[len(part) // 2]]
+        reach, _ = compare(part, max(middle - _NEARBY, 0), min(middle + _NEARBY, len(days)))
+        width = reach * np.sqrt(n_days)
+        low, high = np.searchsorted(sums, [sums[place[part[0]]] - width, sums[place[part[-1]]] + width])
+        _, close = compare(part, low, high)
+        yield part, np.sort(by_sum[low:high][close])
+
+
+def closest_stretches(days: np.ndarray, values: np.ndarray, first: int, last: int, n_days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First days, first days of the closest match, and distances of the stretches that start
+    at positions ``first`` to ``last`` (exclusive) of a series; ``days`` are numbers in
+    ascending order."""
+    starts = np.flatnonzero(days[n_days - 1 :] - days[: max(len(days) - n_days + 1, 0)] == n_days - 1)
+    at, matches, distances = days[starts], np.zeros(len(starts), np.int64), np.full(len(starts), np.inf)
+    stretches = values[starts[:, None] + np.arange(n_days)]
+    for part, others in _shortlists(stretches, at, np.flatnonzero((starts >= first) & (starts < last))):
+        squares = np.zeros((len(part), len(others)))
         for k in range(n_days):
-            squares += (values[part + k][:, None] - values[starts + k][None, :]) ** 2
+            squares += (stretches[part, k][:, None] - stretches[others, k][None, :]) ** 2
         distance = np.round(np.sqrt(squares), 6)
-        distance[np.abs(days[part][:, None] - days[starts][None, :]) < n_days] = np.inf
-        best = distance.argmin(axis=1) if len(starts) else []  # the earliest of equals
-        for row, (at, match) in enumerate(zip(part, best)):
-            if np.isfinite(distance[row, match]):
-                yield days[at], days[starts[match]], distance[row, match]
+        distance[np.abs(at[part][:, None] - at[others][None, :]) < n_days] = np.inf
+        if len(others):
+            best = distance.argmin(axis=1)  # the earliest of equals
+            matches[part], distances[part] = at[others[best]], distance[np.arange(len(part)), best]
+    found = np.isfinite(distances)
+    return at[found], matches[found], distances[found]
 
 
 def recurring_patterns(daily: DataFrame, measure: str = "temperature_mean", n_days: int = 14) -> DataFrame:
@@ -38,9 +82,10 @@ def recurring_patterns(daily: DataFrame, measure: str = "temperature_mean", n_da
     to repeating it: ``start_date``, ``match_date`` (ties to the earliest) and ``distance``,
     the root of the summed squared differences day by day, to six decimals.
 
-    Stretches that share a date aren't compared; one without any other has no row. All pairs
-    of a station's stretches are compared. Its series, bounded by the calendar, goes out with
-    every block of starting days, so a long record is worked on by many tasks.
+    Stretches that share a date aren't compared; one without any other has no row. Matches
+    are exact: only pairs that can't be the closest are spared the comparison day by day. A
+    station's series, bounded by the calendar, goes out with every block of starting days, so
+    a long record is worked on by many tasks.
     """
     series = daily_values(daily, measure).groupBy("station_name").agg(
         F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("day"), "value"))).alias("series")
@@ -53,10 +98,9 @@ def recurring_patterns(daily: DataFrame, measure: str = "temperature_mean", n_da
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, days, readings, first in zip(batch["station_name"], batch["days"], batch["readings"], batch["first"]):
-                found = list(closest_stretches(np.asarray(days, np.int64), np.asarray(readings, float), first, first + _STARTS, n_days))
-                if found:
-                    start, match, distance = zip(*found)
-                    yield pd.DataFrame({"station_name": [name] * len(found), "start": start, "match": match, "distance": distance})
+                start, match, distance = closest_stretches(np.asarray(days, np.int64), np.asarray(readings, float), first, first + _STARTS, n_days)
+                if len(start):
+                    yield pd.DataFrame({"station_name": name, "start": start, "match": match, "distance": distance})
 
     found = blocks.mapInPandas(search, "station_name string, start int, match int, distance double")
     return found.select(
