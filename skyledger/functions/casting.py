monthly_update: type stored records once, parse archive text once

Symptom: on 611 archive entries (193,454 daily rows) and their downloads the update took 75 CPU seconds, 71 of them in the JVM.
Evidence: the two daily builds took most of it. Both typed the whole stored archive; each entry's JSON was parsed several times, since the generator evaluates every mention of it; and the generated typing code was over 8000 bytes, which the JVM interprets instead of compiling.
Fix: the second daily build types only added entries and takes the other rows from the table already built. Entries are parsed in a projection before the generator, and records are typed four values at a time.
Effect: at 1 GB of input CPU 1228 -> 919 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.24 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 84 -> 151 MB; at 6 GB of input CPU 4643 -> 2364 s, shuffle 2.19 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.26 GB, longest task 132 -> 65 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1316 -> 916 s, shuffle 0.37 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.24 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 84 -> 151 MB.

@@ -18,6 +18,7 @@ INTEGER_LITERAL = r"^[+-]?[0-9]+$"
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _INTEGRAL_DECIMAL_KIND = r"^DECIMAL\([0-9]+,0\)$"
+_TYPED_AT_ONCE = 4  # values of a record that one step types
 
 
 def strip_unicode(c: Column) -> Column:
@@ -107,6 +108,22 @@ def whole_number(c: Column) -> Column:
     return F.when((c == F.floor(c)) & c.between(-9.2e18, 9.2e18), c.cast("bigint"))
 
 
+def _typed(how: str, v: Column, kind: Column, text: Column) -> Column:
+    """A raw value typed as ``how`` asks, from its kind and trimmed string content."""
+    number = F.coalesce(kind.rlike(_NUMBER_KIND), F.lit(False))
+    if how == "double":
+        return _double_rule(v, number, text)
+    if how == "long":
+        return _long_rule(v, number, text)
+    if how == "text":
+        return variant_to_text(v)
+    if how == "string":
+        return F.when(F.length(text) > 0, text)
+    if how == "station_text":
+        return F.when(F.length(text) > 0, text).when(number, variant_to_text(v))
+    raise ValueError(how)
+
+
 def typed_values(df, specs, keep=()):
     """Type several raw values of a record map in staged projections.
 
@@ -115,39 +132,25 @@ def typed_values(df, specs, keep=()):
     (trimmed string content, or a number's JSON text). Each raw value is looked up once, its
     kind and trimmed string content are computed once, and only then typed; nesting the
     helpers above instead repeats the lookups in every branch and bloats generated code.
-    ``keep`` columns pass through unchanged.
+    ``keep`` columns pass through unchanged. A few values are typed per step, since the JVM
+    interprets a generated method of more than 8000 bytes instead of compiling it.
     """
-    keep = list(keep)
-    staged = df.select(
-        *keep, *[F.try_element_at(F.col("rec"), F.lit(key)).alias(f"_v{i}") for i, (_, key, _) in enumerate(specs)]
-    )
-    parts = []
-    for i in range(len(specs)):
-        v = F.col(f"_v{i}")
-        parts += [
-            v,
-            variant_kind(v).alias(f"_k{i}"),
-            strip_unicode(F.when(variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))).alias(f"_s{i}"),
-        ]
-    staged = staged.select(*keep, *parts)
-    out = []
-    for i, (name, _, how) in enumerate(specs):
-        v, kind, text = F.col(f"_v{i}"), F.col(f"_k{i}"), F.col(f"_s{i}")
-        number = F.coalesce(kind.rlike(_NUMBER_KIND), F.lit(False))
-        if how == "double":
-            c = _double_rule(v, number, text)
-        elif how == "long":
-            c = _long_rule(v, number, text)
-        elif how == "text":
-            c = variant_to_text(v)
-        elif how == "string":
-            c = F.when(F.length(text) > 0, text)
-        elif how == "station_text":
-            c = F.when(F.length(text) > 0, text).when(number, variant_to_text(v))
-        else:
-            raise ValueError(how)
-        out.append(c.alias(name))
-    # Emit the typed values through a one-element generator: filters on them (the daily
-    # rules) then stay above it instead of being pushed down and inlined into one
-    # predicate that repeats every typing expression.
-    return staged.select(*keep, F.inline(F.array(F.struct(*out))))
+    names, values = [name for name, _, _ in specs], [f"_v{i}" for i in range(len(specs))]
+    staged = df.select(*keep, *[F.try_element_at(F.col("rec"), F.lit(key)).alias(v) for v, (_, key, _) in zip(values, specs)])
+    for start in range(0, len(specs), _TYPED_AT_ONCE):
+        end = start + _TYPED_AT_ONCE
+        passed = [*keep, *names[:start], *values[end:]]
+        parts, out = [], []
+        for i, (name, _, how) in list(enumerate(specs))[start:end]:
+            v, kind, text = F.col(f"_v{i}"), F.col(f"_k{i}"), F.col(f"_s{i}")
+            parts += [
+                v,
+                variant_kind(v).alias(f"_k{i}"),
+                strip_unicode(F.when(variant_kind(v) == "STRING", F.try_variant_get(v, "$", "string"))).alias(f"_s{i}"),
+            ]
+            out.append(_typed(how, v, kind, text).alias(name))
+        # Emit the typed values through a one-element generator: filters on them (the daily
+        # rules) then stay above it instead of being pushed down and inlined into one
+        # predicate that repeats every typing expression.
+        staged = staged.select(*passed, *parts).select(*passed, F.inline(F.array(F.struct(*out))))
+    return staged.select(*keep, *names)

@@ -44,11 +44,11 @@ def archive_records(archive: DataFrame) -> DataFrame:
     record repeats, the last value counts; the session is set to allow that.
     """
     archive.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    exploded = archive.select(
-        "entry_id",
-        "source_file",
-        F.posexplode(_checked_records(F.col("entry_json"), F.col("entry_id"))).alias("record_index", "element"),
-    )
+    # Parsed before the generator, which would parse the text again at each mention of it; so
+    # would a filter on empty lists, which Spark derives when a plain column is exploded.
+    parsed = archive.select("entry_id", "source_file", _checked_records(F.col("entry_json"), F.col("entry_id")).alias("elements"))
+    elements = F.coalesce("elements", F.array().cast("array<variant>"))
+    exploded = parsed.select("entry_id", "source_file", F.posexplode(elements).alias("record_index", "element"))
     return exploded.select(
         "entry_id",
         "source_file",

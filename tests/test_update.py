@@ -1,5 +1,6 @@
 import pytest
 
+from skyledger.operators.daily import daily_from_archive
 from skyledger.plans import downloads, update
 from skyledger.plans.ingest import archive
 from skyledger.sources.payloads import new_archive_entries
@@ -20,6 +21,25 @@ def test_fetched_years_reach_every_table(spark, tables_root, scale):
             assert (r.n_days_before, r.score_before, r.flagged_before) == (r.n_days_after, r.score_after, r.flagged_after)
 
 
+def test_stored_entries_are_typed_once(spark, tables_root, monkeypatch):
+    """The second daily build gets only added entries; its table equals one of the whole archive."""
+    calls, build = [], update.daily_job
+
+    def daily_job(spark, entries, path, **options):
+        calls.append((entries.count(), build(spark, entries, path, **options)))
+        return calls[-1][1]
+
+    monkeypatch.setattr(update, "daily_job", daily_job)
+    folder = f"{tables_root}/sf0.01"
+    update.monthly_update(spark, folder)
+    stored = archive(spark, folder)
+    merged = update.updated_archive(spark, stored, downloads.payloads(spark, folder))
+    (first, _), (second, daily) = calls
+    assert first == stored.count() and second == merged.count() - first > 0
+    expected = daily_from_archive(merged)
+    assert daily.exceptAll(expected).count() == expected.exceptAll(daily).count() == 0
+
+
 def test_second_update_adds_nothing(spark, tables_root):
     folder = f"{tables_root}/sf0.01"
     stored, fetched = archive(spark, folder), downloads.payloads(spark, folder)
